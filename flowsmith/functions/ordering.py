@@ -101,10 +101,12 @@ def suffix_min_by_position(df: DataFrame, pos_col: str, value_col: str, out_col:
     """
     with_blk = df.withColumn("_blk", block_of(F.col(pos_col), block_rows))
     mins = with_blk.groupBy("_blk").agg(F.min(value_col).alias("_blk_min"))
-    later = Window.orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
+    # Frames ending at "unbounded following" are recomputed for every row;
+    # a running frame over the descending order is linear.
+    later = Window.orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carries = mins.select("_blk", F.min("_blk_min").over(later).alias("_carry"))
-    within = (Window.partitionBy("_blk").orderBy(pos_col)
-              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    within = (Window.partitionBy("_blk").orderBy(F.col(pos_col).desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = F.min(value_col).over(within)
     return (with_blk.join(carries, "_blk")
             .withColumn(out_col, F.least(local, F.col("_carry")))
