@@ -51,18 +51,18 @@ def number_rows(df: DataFrame, order_cols: list, pos_col: str = "seq",
             raise ValueError("dedupe needs order columns given by name")
         ranged = ranged.dropDuplicates(names)
     ranged = (ranged.sortWithinPartitions(*_order_exprs(order_cols))
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
+              .withColumn("__opart", F.spark_partition_id())
+              .withColumn("__olocal", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     # The checkpoint fixes which rows sit in which partition; without it the
     # offsets below could be computed over a different range split.
     fixed = ranged.checkpoint(eager=True)
-    sizes = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (fixed.join(F.broadcast(offsets), "_part")
-            .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+    sizes = fixed.groupBy("__opart").agg(F.count(F.lit(1)).alias("__on"))
+    before = Window.orderBy("__opart").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__opart", F.coalesce(F.sum("__on").over(before), F.lit(0)).alias("__ooffset"))
+    return (fixed.join(F.broadcast(offsets), "__opart")
+            .withColumn(pos_col, (F.col("__ooffset") + F.col("__olocal")).cast("bigint"))
+            .drop("__opart", "__olocal", "__ooffset"))
 
 
 def block_of(pos: Column, block_rows: int = DEFAULT_BLOCK_ROWS) -> Column:
@@ -79,18 +79,18 @@ def prefix_sum_by_position(df: DataFrame, pos_col: str, value_col: str, out_col:
     blocks of ``block_rows`` consecutive positions are balanced.
     """
     blk = block_of(F.col(pos_col), block_rows)
-    with_blk = df.withColumn("_blk", blk)
-    totals = with_blk.groupBy("_blk").agg(F.sum(value_col).alias("_blk_total"))
-    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select("_blk", F.coalesce(F.sum("_blk_total").over(earlier), F.lit(0))
-                            .alias("_carry"))
+    with_blk = df.withColumn("__oblk", blk)
+    totals = with_blk.groupBy("__oblk").agg(F.sum(value_col).alias("__oblk_total"))
+    earlier = Window.orderBy("__oblk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select("__oblk", F.coalesce(F.sum("__oblk_total").over(earlier), F.lit(0))
+                            .alias("__ocarry"))
     upper = Window.currentRow if inclusive else -1
-    within = (Window.partitionBy("_blk").orderBy(pos_col)
+    within = (Window.partitionBy("__oblk").orderBy(pos_col)
               .rowsBetween(Window.unboundedPreceding, upper))
     local = F.coalesce(F.sum(value_col).over(within), F.lit(0))
-    return (with_blk.join(carries, "_blk")
-            .withColumn(out_col, (F.col("_carry") + local).cast("bigint"))
-            .drop("_blk", "_carry"))
+    return (with_blk.join(carries, "__oblk")
+            .withColumn(out_col, (F.col("__ocarry") + local).cast("bigint"))
+            .drop("__oblk", "__ocarry"))
 
 
 def suffix_min_by_position(df: DataFrame, pos_col: str, value_col: str, out_col: str,
@@ -99,15 +99,15 @@ def suffix_min_by_position(df: DataFrame, pos_col: str, value_col: str, out_col:
 
     Null values are ignored; the result is null when every later value is null.
     """
-    with_blk = df.withColumn("_blk", block_of(F.col(pos_col), block_rows))
-    mins = with_blk.groupBy("_blk").agg(F.min(value_col).alias("_blk_min"))
+    with_blk = df.withColumn("__oblk", block_of(F.col(pos_col), block_rows))
+    mins = with_blk.groupBy("__oblk").agg(F.min(value_col).alias("__oblk_min"))
     # Frames ending at "unbounded following" are recomputed for every row;
     # a running frame over the descending order is linear.
-    later = Window.orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carries = mins.select("_blk", F.min("_blk_min").over(later).alias("_carry"))
-    within = (Window.partitionBy("_blk").orderBy(F.col(pos_col).desc())
+    later = Window.orderBy(F.col("__oblk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carries = mins.select("__oblk", F.min("__oblk_min").over(later).alias("__ocarry"))
+    within = (Window.partitionBy("__oblk").orderBy(F.col(pos_col).desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = F.min(value_col).over(within)
-    return (with_blk.join(carries, "_blk")
-            .withColumn(out_col, F.least(local, F.col("_carry")))
-            .drop("_blk", "_carry"))
+    return (with_blk.join(carries, "__oblk")
+            .withColumn(out_col, F.least(local, F.col("__ocarry")))
+            .drop("__oblk", "__ocarry"))

@@ -65,6 +65,7 @@ from flowsmith.functions.ordering import (
     suffix_min_by_position,
 )
 from flowsmith.functions.parsing import FLOW_KEY
+from flowsmith.session import ship_package
 
 TIMEOUT = "timeout"
 REACH_N = "reach_N"
@@ -102,11 +103,16 @@ def _check_threshold(threshold: int | None) -> None:
 def flow_updates(packets: DataFrame) -> DataFrame:
     """Each packet as a flow update with lifetime count and flow neighbours.
 
-    Returns ``seq, ts, KEY, packet_count, prev_seq, next_seq``.
+    Returns ``seq, ts, KEY, packet_count, prev_seq, next_seq``.  When
+    ``packets`` has a ``count_base`` column (packets of the flow seen before
+    this input, for a stream continuing earlier micro-batches), lifetime
+    counts start from it.
     """
-    ranked = keyed_sequence(packets.select(*FLOW_KEY, "seq", "ts"), FLOW_KEY)
+    base = F.col("count_base") if "count_base" in packets.columns else F.lit(0)
+    ranked = keyed_sequence(packets.select(*FLOW_KEY, "seq", "ts", base.alias("_base")),
+                            FLOW_KEY)
     return ranked.select("seq", "ts", *FLOW_KEY,
-                         (F.col("key_rank") + 1).alias("packet_count"),
+                         (F.col("_base") + F.col("key_rank") + 1).alias("packet_count"),
                          "prev_seq", "next_seq")
 
 
@@ -300,6 +306,7 @@ def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
     """
     if n == 0:
         return rows.sparkSession.createDataFrame([], "cut long")
+    ship_package(rows.sparkSession)
     block_rows = max(int(block_rows), 1)
     blocks = (n + block_rows - 1) // block_rows
     base = rows.select("seq", F.coalesce("prev_seq", F.lit(_NONE)).alias("prev"),

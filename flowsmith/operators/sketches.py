@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsmith.functions.parsing import FLOW_KEY
+from flowsmith.session import ship_package
 
 #: Relative standard deviation requested from HyperLogLog++ for flow counts.
-#: 0.005 gives 2^16 registers (48 KB), about 0.4% standard error.
-FLOW_COUNT_RSD = 0.005
+#: 0.008 gives 2^15 registers (24 KB), about 0.6% standard error, so a 2%
+#: bound holds at 3.5 standard deviations.
+FLOW_COUNT_RSD = 0.008
 
 
 def approx_distinct_flow_count(packets: DataFrame, rsd: float = FLOW_COUNT_RSD) -> DataFrame:
@@ -83,6 +85,7 @@ def approx_heavy_hitter_flows(packets: DataFrame, phi: float = 0.001,
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
     k = int(math.ceil(1.0 / eps))
+    ship_package(packets.sparkSession)
     summaries = packets.select(*FLOW_KEY).mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
     merged = summaries.groupBy(*FLOW_KEY).agg(F.sum("_c").alias("_c"))
     # Merging keeps the error bound only after cutting by the (k+1)-th largest

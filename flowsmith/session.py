@@ -69,3 +69,34 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used for explicit repartitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED_KEY = "flowsmith.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``flowsmith`` importable by Python workers (once per application).
+
+    Operators that run pandas functions on executors call this; it zips the
+    installed package and adds it with ``addPyFile``, the programmatic form of
+    ``--py-files``.  When the package is already on the executors' path (an
+    installed wheel) this is harmless.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.getLocalProperty(_SHIPPED_KEY) == "yes" or spark.conf.get(_SHIPPED_KEY, "") == "yes":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="flowsmith-pkg-"), "flowsmith.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            if "__pycache__" in folder:
+                continue
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "yes")
