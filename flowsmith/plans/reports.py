@@ -544,3 +544,10 @@ FROM flow_counts t FULL OUTER JOIN latest e
   ON t.src_ip = e.src_ip AND t.src_port = e.src_port
  AND t.dst_ip = e.dst_ip AND t.dst_port = e.dst_port
 """
+
+
+def flow_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-source, per-minute robust anomaly scores (scans and floods)."""
+    from flowsmith.operators import anomaly
+
+    return anomaly.flow_anomaly_scores(packets(spark, tables_dir))

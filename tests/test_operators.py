@@ -152,3 +152,20 @@ def test_window_distinct_estimate_close(spark):
     joined = est.join(exact, "window_start").where(
         F.abs(F.col("est") - F.col("flows")) > 0.05 * F.col("flows"))
     assert joined.count() == 0
+
+
+def test_anomaly_scores_flag_a_port_scan(spark):
+    from flowsmith.operators import anomaly
+
+    # Made-up traffic: twenty quiet hosts and one host sweeping 300 ports in a minute.
+    rows = []
+    for h in range(20):
+        for m in range(10):
+            rows.append(("f", len(rows) + 1, at(m * 60_000 + h), at(m * 60_000 + h),
+                         f"TCP 10.1.0.{h} 5000 192.0.2.1 443"))
+    for p in range(300):
+        rows.append(("f", len(rows) + 1, at(120_000 + p), at(120_000 + p),
+                     f"TCP 10.9.9.9 6000 192.0.2.7 {p}"))
+    packets = ingest.parse_packets(lines_frame(spark, rows), with_seq=False)
+    flagged = anomaly.flow_anomaly_scores(packets).where("flagged").collect()
+    assert [(r.src_ip, r.dst_ports) for r in flagged] == [("10.9.9.9", 300)]
