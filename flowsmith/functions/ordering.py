@@ -28,6 +28,17 @@ from flowsmith.session import ensure_checkpoint_dir, shuffle_partitions
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 
+def block_rows_for(spark, n: int, floor_rows: int = 4096) -> int:
+    """Block size for ``n`` dense positions: enough blocks for every core, capped.
+
+    At least ``floor_rows`` and at most ``DEFAULT_BLOCK_ROWS`` positions per
+    block, aiming at two blocks per core of the session.
+    """
+    cores = max(int(spark.sparkContext.defaultParallelism), 1)
+    want = -(-max(n, 1) // (2 * cores))
+    return int(min(DEFAULT_BLOCK_ROWS, max(floor_rows, want)))
+
+
 def _order_exprs(order_cols):
     return [c if isinstance(c, Column) else F.col(c) for c in order_cols]
 

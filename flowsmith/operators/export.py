@@ -59,7 +59,7 @@ from pyspark.sql import types as T
 
 from flowsmith.functions.keyed import keyed_sequence
 from flowsmith.functions.ordering import (
-    DEFAULT_BLOCK_ROWS,
+    block_rows_for,
     number_rows,
     prefix_sum_by_position,
     suffix_min_by_position,
@@ -138,15 +138,19 @@ def due_positions(packets: DataFrame, timeout: timedelta) -> DataFrame:
 # Flush points
 
 
-def _active_first_at(rows: DataFrame, n: int, threshold: int, block_rows: int) -> DataFrame:
-    """``seq, nxt``: the first position at or after ``seq`` with ``active >= N``."""
+def _live_counts(rows: DataFrame, n: int, block_rows: int) -> DataFrame:
+    """``_p, _active``: updates that would be pending at each position without flushes."""
     last = F.lit(n - 1)
     end = F.least(F.coalesce(F.col("next_seq") - 1, last), F.coalesce(F.col("due"), last))
     starts = rows.select(F.col("seq").alias("_p"), F.lit(1).alias("_d"))
     stops = (rows.select((end + 1).alias("_p"), F.lit(-1).alias("_d"))
              .where(F.col("_p") < F.lit(n)))
     deltas = starts.unionByName(stops).groupBy("_p").agg(F.sum("_d").alias("_d"))
-    active = prefix_sum_by_position(deltas, "_p", "_d", "_active", block_rows=block_rows)
+    return prefix_sum_by_position(deltas, "_p", "_d", "_active", block_rows=block_rows)
+
+
+def _first_full_at(active: DataFrame, threshold: int, block_rows: int) -> DataFrame:
+    """``seq, nxt``: the first position at or after ``seq`` with ``active >= N``."""
     marked = active.select("_p", F.when(F.col("_active") >= F.lit(threshold), F.col("_p"))
                            .alias("_hit"))
     return (suffix_min_by_position(marked, "_p", "_hit", "nxt", block_rows=block_rows)
@@ -299,7 +303,7 @@ def _reachable_entries(nodes: DataFrame) -> DataFrame:
 
 
 def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int) -> DataFrame:
     """``cut``: every position at which the pending set reaches ``threshold`` flows.
 
     ``rows`` holds ``seq, prev_seq, next_seq`` and, with a timeout, ``due``.
@@ -309,11 +313,20 @@ def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
     ship_package(rows.sparkSession)
     block_rows = max(int(block_rows), 1)
     blocks = (n + block_rows - 1) // block_rows
+    spark = rows.sparkSession
+    none = spark.createDataFrame([], "cut long")
+    # A flush needs N distinct flows; with fewer in the whole input none can happen.
+    if rows.where(F.col("prev_seq").isNull()).count() < threshold:
+        return none
     base = rows.select("seq", F.coalesce("prev_seq", F.lit(_NONE)).alias("prev"),
                        F.coalesce("next_seq", F.lit(_NONE)).alias("next"),
                        *(["due", "next_seq"] if has_timeout else []))
     if has_timeout:
-        first_hit = _active_first_at(base, n, threshold, block_rows)
+        active = _live_counts(base, n, block_rows).checkpoint(eager=True)
+        # Every flush happens where N updates are live; if that never occurs, stop here.
+        if active.where(F.col("_active") >= F.lit(threshold)).isEmpty():
+            return none
+        first_hit = _first_full_at(active, threshold, block_rows)
         base = base.join(first_hit, "seq").withColumn("nxt", F.coalesce("nxt", F.lit(_NONE)))
     else:
         base = base.withColumn("nxt", F.lit(_NONE).cast("bigint"))
@@ -344,14 +357,16 @@ def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
 
 def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT,
                  threshold: int | None = DEFAULT_THRESHOLD, include_open: bool = False,
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int | None = None) -> DataFrame:
     """Export flow updates under the idle-timeout and distinct-flow-threshold rules.
 
     ``packets`` needs ``seq`` (dense from 0, ``ts`` non-decreasing along it),
     ``ts`` and the four key columns.  ``timeout=None`` disables expiry,
     ``threshold=None`` disables flushing.  One row per exported update with
     ``reason`` ``timeout``, ``reach_N`` or (with ``include_open``) ``open``;
-    ``export_seq`` is the packet at which the export happens.
+    ``export_seq`` is the packet at which the export happens.  ``block_rows``
+    sets how many positions one task scans at once; by default it follows
+    the input size and the threshold, capped at about a million.
     """
     _check_threshold(threshold)
     has_timeout = timeout is not None
@@ -362,8 +377,15 @@ def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT
         rows = rows.withColumn("due", F.lit(None).cast("bigint"))
     rows = rows.checkpoint(eager=True)
     n = rows.count()
+    if block_rows is None:
+        block_rows = block_rows_for(rows.sparkSession, n, 4 * int(threshold or 1))
+    cuts = None
     if threshold is not None:
         cuts = flush_positions(rows, n, int(threshold), has_timeout, block_rows)
+        cuts = cuts.checkpoint(eager=True)
+        if cuts.isEmpty():
+            cuts = None
+    if cuts is not None:
         marks = rows.select("seq").join(cuts.select(F.col("cut").alias("seq"),
                                                     F.col("cut").alias("_c")), "seq", "left")
         first_cut = suffix_min_by_position(marks, "seq", "_c", "cut", block_rows=block_rows)
@@ -400,7 +422,7 @@ def timeout_export(packets: DataFrame, timeout: timedelta = DEFAULT_TIMEOUT,
 
 def threshold_export(packets: DataFrame, threshold: int = DEFAULT_THRESHOLD,
                      include_open: bool = False,
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                     block_rows: int | None = None) -> DataFrame:
     """Flush every pending update whenever ``threshold`` distinct flows are pending."""
     if threshold is None:
         raise ValueError("threshold must be at least 1")
@@ -430,7 +452,8 @@ def flush_points(exports: DataFrame, packets: DataFrame) -> DataFrame:
     # Each timeout belongs to the first flush at or after it; positions are
     # dense, so a suffix minimum over packets finds that flush.
     marks = packets.select("seq").join(flush_seqs, "seq", "left")
-    owner = suffix_min_by_position(marks, "seq", "_c", "_owner")
+    blocks = block_rows_for(packets.sparkSession, packets.count())
+    owner = suffix_min_by_position(marks, "seq", "_c", "_owner", block_rows=blocks)
     per_flush = (timeouts.join(owner.select("seq", "_owner"), "seq")
                  .where(F.col("_owner").isNotNull())
                  .groupBy("_owner").agg(F.count(F.lit(1)).alias("timeouts_before")))
