@@ -83,3 +83,24 @@ def keyed_running_max(df: DataFrame, key_cols: list[str], value_col: str, out_co
     return (local.join(summary, part)
             .withColumn(out_col, F.greatest("_run_in", "_carry"))
             .drop("_kblk", "_run_in", "_carry"))
+
+
+def keyed_running_sum(df: DataFrame, key_cols: list[str], value_col: str, out_col: str,
+                      seq_col: str = "seq",
+                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``out_col``: sum of ``value_col`` over the key's rows up to this one.
+
+    Salted by ``seq`` block like :func:`keyed_sequence`.
+    """
+    keyed = df.withColumn("_kblk", block_of(F.col(seq_col), block_rows))
+    part = [*key_cols, "_kblk"]
+    w = Window.partitionBy(*part).orderBy(seq_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.withColumn("_run_in", F.sum(value_col).over(w))
+    summary = keyed.groupBy(*part).agg(F.sum(value_col).alias("_bsum"))
+    earlier = (Window.partitionBy(*key_cols).orderBy("_kblk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.select(*part, F.coalesce(F.sum("_bsum").over(earlier), F.lit(0))
+                             .alias("_carry"))
+    return (local.join(summary, part)
+            .withColumn(out_col, F.col("_run_in") + F.col("_carry"))
+            .drop("_kblk", "_run_in", "_carry"))

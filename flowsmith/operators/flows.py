@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsmith.functions.keyed import keyed_running_max, keyed_sequence
+from flowsmith.functions.keyed import keyed_running_sum, keyed_sequence
 from flowsmith.functions.parsing import FLOW_KEY
 
 KEY = FLOW_KEY
@@ -132,12 +132,8 @@ def flow_sessions(packets: DataFrame, timeout: timedelta = timedelta(seconds=10)
     rows = keyed_sequence(packets.select(*KEY, "seq", "ts"), KEY, carry_cols=("ts",))
     starts = (F.col("prev_seq").isNull()
               | ((F.unix_micros("ts") - F.unix_micros("prev_ts")) > F.lit(gap_us)))
-    marked = rows.withColumn("_start_seq", F.when(starts, F.col("seq")))
-    owned = keyed_running_max(marked.select(*KEY, "seq", "ts", "_start_seq"), KEY,
-                              "_start_seq", "first_seq")
-    sessions = owned.groupBy(*KEY, "first_seq").agg(
-        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
-        F.count(F.lit(1)).alias("packet_count"))
-    numbered = keyed_sequence(sessions, KEY, seq_col="first_seq")
-    return numbered.select(*KEY, F.col("key_rank").alias("session_no"), "first_seen",
-                           "last_seen", "packet_count", "first_seq")
+    marked = rows.select(*KEY, "seq", "ts", starts.cast("bigint").alias("_start"))
+    numbered = keyed_running_sum(marked, KEY, "_start", "_sessions")
+    return (numbered.groupBy(*KEY, (F.col("_sessions") - 1).alias("session_no"))
+            .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+                 F.count(F.lit(1)).alias("packet_count"), F.min("seq").alias("first_seq")))

@@ -55,10 +55,11 @@ def _misra_gries(k: int):
     def summarise(batches):
         # Exact counts of this task's rows, then the Misra-Gries cut to k
         # counters: subtract the (k+1)-th largest count from every counter.
-        totals = None
+        totals, rows = None, 0
         for pdf in batches:
             if pdf.empty:
                 continue
+            rows += len(pdf)
             part = pdf.groupby(FLOW_KEY, sort=False, dropna=False).size()
             totals = part if totals is None else totals.add(part, fill_value=0)
         if totals is None or totals.empty:
@@ -69,6 +70,8 @@ def _misra_gries(k: int):
             totals = totals[totals > cut] - cut
         out = totals.reset_index()
         out.columns = [*FLOW_KEY, "_c"]
+        # One extra row with a null key carries this task's packet count.
+        out.loc[len(out)] = [None] * len(FLOW_KEY) + [rows]
         yield out
     return summarise
 
@@ -87,13 +90,15 @@ def approx_heavy_hitter_flows(packets: DataFrame, phi: float = 0.001,
     k = int(math.ceil(1.0 / eps))
     ship_package(packets.sparkSession)
     summaries = packets.select(*FLOW_KEY).mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy(*FLOW_KEY).agg(F.sum("_c").alias("_c"))
+    merged = (summaries.groupBy(*FLOW_KEY).agg(F.sum("_c").alias("_c"))
+              .checkpoint(eager=True))
+    n = merged.where(F.col("src_ip").isNull()).agg(F.sum("_c")).first()[0] or 0
+    merged = merged.where(F.col("src_ip").isNotNull())
     # Merging keeps the error bound only after cutting by the (k+1)-th largest
     # merged counter; the top k+1 values are a bounded set.
     top = merged.select("_c").orderBy(F.col("_c").desc()).limit(k + 1)
     m, kth = top.agg(F.count(F.lit(1)), F.min("_c")).first()
     cut = int(kth) if m > k else 0
-    n = packets.count()
     est = merged.withColumn("est_packets", (F.col("_c") - F.lit(cut)).cast("bigint"))
     return (est.where(F.col("est_packets") >= F.lit((phi - eps) * n))
             .select(*FLOW_KEY, "est_packets"))

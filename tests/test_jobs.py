@@ -84,3 +84,27 @@ def test_incremental_totals_equal_recount_and_ignore_replays(spark, scratch):
     subset = lines.where(F.col("_d").isin(hours)).drop("_d")
     expected = flows.flow_counts(ingest.parse_packets(subset, with_seq=False))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_text_logs_read_with_positions(spark, scratch):
+    from flowsmith.sources import tables
+
+    # Made-up capture logs, large enough to be split into several read blocks.
+    expected = {}
+    for f in range(3):
+        path = os.path.join(scratch, f"cap{f}.netflow")
+        with open(path, "w") as out:
+            for i in range(20000):
+                line = f"TCP 10.0.{f}.{i % 250} {40000 + i % 7} 192.0.2.1 443"
+                out.write(line + "\n")
+                expected[(f, i + 1)] = line
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = tables.read_text_log(spark, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    seen = {(int(r.capture_file.rsplit("cap", 1)[1][0]), r.line_no): r.line for r in got}
+    assert seen == expected
+    packets = ingest.parse_packets(tables.read_text_log(spark, scratch).withColumn(
+        "received_at", F.current_timestamp()), with_seq=False)
+    assert packets.count() == 60000
