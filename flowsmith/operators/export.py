@@ -369,13 +369,22 @@ def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT
     the input size and the threshold, capped at about a million.
     """
     _check_threshold(threshold)
-    has_timeout = timeout is not None
     rows = flow_updates(packets)
-    if has_timeout:
+    if timeout is not None:
         rows = rows.join(due_positions(packets, timeout), "seq")
     else:
         rows = rows.withColumn("due", F.lit(None).cast("bigint"))
-    rows = rows.checkpoint(eager=True)
+    return export_updates(rows.checkpoint(eager=True), timeout is not None, threshold,
+                          include_open, block_rows)
+
+
+def export_updates(rows: DataFrame, has_timeout: bool, threshold: int | None,
+                   include_open: bool = False, block_rows: int | None = None) -> DataFrame:
+    """The export over prepared updates (``flow_updates`` joined with ``due``).
+
+    Lets several threshold settings share one set of updates.
+    """
+    _check_threshold(threshold)
     n = rows.count()
     if block_rows is None:
         block_rows = block_rows_for(rows.sparkSession, n, 4 * int(threshold or 1))

@@ -56,7 +56,11 @@ def parse_packets(lines: DataFrame, with_seq: bool = True,
     """
     parsed = _parsed_valid(lines, keep_times)
     if with_seq:
-        return number_rows(parsed, ["ts", "capture_file", "line_no"], pos_col="seq",
+        # Range partitioning samples its whole input before shuffling it.  The
+        # narrow parsed rows are written once, so that pass and the shuffle
+        # read them instead of decoding the raw lines twice.
+        narrow = parsed.checkpoint(eager=True)
+        return number_rows(narrow, ["ts", "capture_file", "line_no"], pos_col="seq",
                            dedupe=True)
     return parsed.dropDuplicates(LINE_KEY)
 

@@ -35,36 +35,53 @@ def delivery_of(received_at: F.Column) -> F.Column:
 
 def current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored totals after the last applied delivery."""
+    return _totals_at(spark, state_dir, _ledger(spark, state_dir))
+
+
+def _ledger(spark: SparkSession, state_dir: str) -> dict[int, int]:
+    """Applied deliveries and the totals version each produced (one row per delivery)."""
     ledger = read_if_present(spark, os.path.join(state_dir, "ledger"))
     if ledger is None:
+        return {}
+    return {r["delivery"]: r["version"] for r in ledger.collect()}
+
+
+def _totals_at(spark: SparkSession, state_dir: str, ledger: dict[int, int]) -> DataFrame:
+    if not ledger:
         return spark.createDataFrame([], _TOTALS_SCHEMA)
-    version = ledger.agg(F.max("version")).first()[0]
+    version = max(ledger.values())
     return spark.read.parquet(os.path.join(state_dir, "totals", f"version={version}"))
 
 
-def apply_delivery(spark: SparkSession, state_dir: str, delivery: int,
-                   lines: DataFrame) -> DataFrame:
-    """Fold one delivery's valid packets into the totals; a no-op if already applied."""
-    ledger_path = os.path.join(state_dir, "ledger")
-    ledger = read_if_present(spark, ledger_path)
-    if ledger is not None and not ledger.where(F.col("delivery") == delivery).isEmpty():
-        return current_totals(spark, state_dir)
-    fresh = flows.flow_counts(ingest.parse_packets(lines, with_seq=False))
+def apply_delivery(spark: SparkSession, state_dir: str, delivery: int, lines: DataFrame,
+                   ledger: dict[int, int] | None = None) -> DataFrame:
+    """Fold one delivery's valid packets into the totals; a no-op if already applied.
+
+    ``ledger`` (delivery to version) may be passed in by a caller applying
+    many deliveries in a row; it is updated in place.
+    """
     if ledger is None:
+        ledger = _ledger(spark, state_dir)
+    if delivery in ledger:
+        return _totals_at(spark, state_dir, ledger)
+    fresh = flows.flow_counts(ingest.parse_packets(lines, with_seq=False))
+    if not ledger:
         version, merged = 1, fresh
     else:
-        version = ledger.agg(F.max("version")).first()[0] + 1
-        before = current_totals(spark, state_dir)
+        version = max(ledger.values()) + 1
+        before = _totals_at(spark, state_dir, ledger)
         merged = (before.alias("b").join(fresh.alias("f"), FLOW_KEY, "full_outer")
                   .select(*FLOW_KEY,
                           (F.coalesce("b.packet_count", F.lit(0))
                            + F.coalesce("f.packet_count", F.lit(0))).alias("packet_count"),
                           F.greatest("b.last_seen", "f.last_seen").alias("last_seen")))
-    merged.write.mode("overwrite").parquet(
-        os.path.join(state_dir, "totals", f"version={version}"))
+    target = os.path.join(state_dir, "totals", f"version={version}")
+    merged.write.mode("overwrite").parquet(target)
+    # The ledger row is written after the totals, so it only names complete versions.
     spark.createDataFrame([(delivery, version)], "delivery long, version long").write.mode(
-        "append").parquet(ledger_path)
-    return current_totals(spark, state_dir)
+        "append").parquet(os.path.join(state_dir, "ledger"))
+    ledger[delivery] = version
+    return spark.read.parquet(target)
 
 
 def incremental_flow_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,10 +92,11 @@ def incremental_flow_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     deliveries = spark.read.parquet(landing)
     # One value per hour of receive time: the list is as long as the span, not the data.
     hours = [r[0] for r in deliveries.select("delivery").distinct().orderBy("delivery").collect()]
-    totals = current_totals(spark, state)
+    ledger = _ledger(spark, state)
+    totals = _totals_at(spark, state, ledger)
     for hour in hours:
         batch = deliveries.where(F.col("delivery") == hour).drop("delivery")
-        totals = apply_delivery(spark, state, hour, batch)
+        totals = apply_delivery(spark, state, hour, batch, ledger)
     return totals
 
 

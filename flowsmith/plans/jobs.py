@@ -166,25 +166,29 @@ _KEYED_SCHEMA = "flow_id string, seq long, batch_no long"
 
 
 def run_keyed_sink(spark: SparkSession, packets: DataFrame, out_dir: str,
-                   size: int = 1, key: str = "flow_id") -> DataFrame:
-    """Write full batches of ``size`` per key to one output per key value."""
+                   size: int = 1, key: str = "flow_id", replace_keys: bool = True) -> DataFrame:
+    """Write full batches of ``size`` per key to one output per key value.
+
+    A rerun into the same folder replaces only the keys it writes.
+    """
     keyed = ingest.key_packets(packets).select(key, "seq")
     full = batches.keyed_batches(keyed, key, size).select(key, "seq", "batch_no")
-    files.write_by_key(full, out_dir, key)
+    files.write_by_key(full, out_dir, key, replace_keys=replace_keys)
     return files.read_by_key(spark, out_dir, _KEYED_SCHEMA)
 
 
 def keyed_sink_job(spark: SparkSession, tables_dir: str, size: int = 1) -> DataFrame:
     """Split packets by flow into one output per flow, in full batches of ``size``."""
     out = scratch_dir(spark, "keyed-sink")
-    return run_keyed_sink(spark, reports.packets(spark, tables_dir, with_seq=True), out, size)
+    return run_keyed_sink(spark, reports.packets(spark, tables_dir, with_seq=True), out, size,
+                          replace_keys=False)
 
 
 def write_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write packets to one output per flow id and read the records back."""
     out = scratch_dir(spark, "by-key")
     keyed = ingest.key_packets(reports.packets(spark, tables_dir, with_seq=True))
-    files.write_by_key(keyed.select("flow_id", "seq"), out, "flow_id")
+    files.write_by_key(keyed.select("flow_id", "seq"), out, "flow_id", replace_keys=False)
     return files.read_by_key(spark, out, "flow_id string, seq long")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsmith.functions.parsing import FLOW_KEY
+from flowsmith.session import session_settings
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -63,29 +64,46 @@ def read_window_records(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("line")))
 
 
-def write_by_key(df: DataFrame, path: str, key: str, order_col: str = "seq") -> None:
+def write_by_key(df: DataFrame, path: str, key: str, order_col: str = "seq",
+                 replace_keys: bool = True) -> None:
     """Write ``df`` split into one output per value of ``key``, records in ``order_col`` order.
 
     Each record is one JSON line holding all columns, so the key and every
     value round-trip exactly whatever characters they contain.  Rows are
     range-partitioned on (key, order) so a key with a large share of the rows
     is written by several tasks, each covering a consecutive range, and part
-    files follow that order.  Partition overwrite is dynamic: a rerun
-    replaces the outputs of the keys it writes and leaves the others alone.
+    files follow that order.  With ``replace_keys`` partition overwrite is
+    dynamic: a rerun replaces the outputs of the keys it writes and leaves the
+    others alone.  A first write into a new folder can pass ``False`` and skip
+    the per-key commit step, which moves every key's folder one by one.
     """
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     out = (df.withColumn("_key", F.col(key).cast("string"))
            .repartitionByRange(int(parts), F.col("_key"), F.col(order_col))
            .sortWithinPartitions("_key", order_col))
-    (out.select("_key", F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_key").text(path))
+    writer = (out.select("_key", F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+                         .alias("value"))
+              .write.mode("overwrite").partitionBy("_key"))
+    if replace_keys:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.text(path)
+
+
+#: Per-key outputs listed by the driver up to this many folders; Spark's default
+#: starts a listing job with one task per folder above 32.
+KEY_LISTING_LIMIT = 100_000
 
 
 def read_by_key(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back outputs written by :func:`write_by_key` with the record ``schema``."""
-    return (read_lines(spark, path)
-            .select(F.from_json("value", schema).alias("r")).select("r.*"))
+    """Read back outputs written by :func:`write_by_key` with the record ``schema``.
+
+    A key-split output has one folder per key value; the folders are listed
+    once when the DataFrame is created, on the driver.
+    """
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold":
+                                  str(KEY_LISTING_LIMIT)}):
+        lines = read_lines(spark, path)
+    return lines.select(F.from_json("value", schema).alias("r")).select("r.*")
 
 
 def write_ordered_text(lines: DataFrame, path: str, order_col: str, value_col: str) -> None:
