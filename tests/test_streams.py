@@ -131,3 +131,36 @@ def test_threshold_only_stream(spark, landed, scratch):
     tables_dir, landing = landed
     got = export_stream.run_export_stream(spark, landing, scratch, None, 25, FILES_PER_BATCH)
     assert _as_tuples(got) == _arrival_loop(spark, tables_dir, None, 25)
+
+
+def test_window_totals_stream_emits_closed_windows_exactly(spark, landed, scratch):
+    tables_dir, landing = landed
+    got = jobs.run_window_totals(spark, landing, scratch, max_files=FILES_PER_BATCH)
+    lines = tables.read_packet_lines(spark, tables_dir).dropDuplicates(["capture_file",
+                                                                        "line_no"])
+    late = F.col("ts").isNotNull() & (
+        (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(3_600_000_000))
+    included = (lines.where(~late & P.is_valid_line(F.col("line")))
+                .select(P.event_time(F.col("ts"), F.col("received_at")).alias("ts"),
+                        *P.packet_fields(F.col("line"))))
+    expected = {r.window_start: (r.packets, r.flows, r.window_end) for r in
+                windows.window_traffic_totals(included, timedelta(minutes=1)).collect()}
+    horizon = included.agg(F.max("ts")).first()[0] - timedelta(hours=1)
+    rows = got.collect()
+    assert len({r.window_start for r in rows}) == len(rows)
+    for r in rows:
+        assert expected[r.window_start][:2] == (r.packets, r.flows)
+    emitted = {r.window_start for r in rows}
+    for start, (_, _, end) in expected.items():
+        if end < horizon:
+            assert start in emitted
+
+
+def test_distinct_estimate_stream_within_bound(spark, landed, scratch):
+    tables_dir, landing = landed
+    rows = jobs.run_distinct_estimate(spark, landing, scratch, max_files=FILES_PER_BATCH)
+    ordered = rows.orderBy("batch_id").collect()
+    exact = reports.distinct_flow_count(spark, tables_dir).first()
+    assert ordered[-1].packets == exact.packets
+    assert abs(ordered[-1].flows_estimate - exact.flows) <= 0.02 * exact.flows
+    assert [r.packets for r in ordered] == sorted(r.packets for r in ordered)
