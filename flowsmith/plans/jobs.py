@@ -224,6 +224,5 @@ def merge_flow_totals_job(spark: SparkSession, tables_dir: str, day: str = "capt
     out = scratch_dir(spark, "flow-history")
     earlier = history.latest_flow_history(tables.read_flow_history(spark, tables_dir))
     today = flows.flow_counts(reports.packets(spark, tables_dir))
-    apply_day_totals(spark, out, day, earlier, today)
     return apply_day_totals(spark, out, day, earlier, today)
 

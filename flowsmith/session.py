@@ -86,7 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_KEY) == "yes" or spark.conf.get(_SHIPPED_KEY, "") == "yes":
+    if spark.conf.get(_SHIPPED_KEY, "") == "yes":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)

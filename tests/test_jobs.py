@@ -108,3 +108,19 @@ def test_text_logs_read_with_positions(spark, scratch):
     packets = ingest.parse_packets(tables.read_text_log(spark, scratch).withColumn(
         "received_at", F.current_timestamp()), with_seq=False)
     assert packets.count() == 60000
+
+
+def test_applying_a_day_twice_adds_it_once(spark, scratch):
+    earlier = spark.createDataFrame(
+        [("a", "1", "b", "2", 5, at(0)), ("c", "1", "d", "2", 7, None)],
+        "src_ip string, src_port string, dst_ip string, dst_port string, "
+        "packet_count long, last_seen timestamp")
+    today = spark.createDataFrame(
+        [("a", "1", "b", "2", 3, at(9)), ("e", "1", "f", "2", 1, at(8))],
+        "src_ip string, src_port string, dst_ip string, dst_port string, "
+        "packet_count long, last_seen timestamp")
+    first = sorted(jobs.apply_day_totals(spark, scratch, "d1", earlier, today).collect())
+    again = sorted(jobs.apply_day_totals(spark, scratch, "d1", earlier, today).collect())
+    assert first == again
+    got = {(r.src_ip, r.packet_count, r.seen_today) for r in first}
+    assert got == {("a", 8, True), ("c", 7, False), ("e", 1, True)}
