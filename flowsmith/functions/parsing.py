@@ -1,9 +1,9 @@
 """Column expressions for reading packet log lines.
 
-A well-formed line is ``PROTOCOL SRC_IP SRC_PORT DST_IP DST_PORT``.  Splitting
-follows the behaviour of the original collectors: trailing U+0020 spaces are
-dropped, then the line is cut at every single U+0020, so inner empty tokens
-stay and a doubled or leading space shifts the fields.  Tokens are kept as
+A well-formed line is ``PROTOCOL SRC_IP SRC_PORT DST_IP DST_PORT``.  Fields
+are positional: trailing U+0020 spaces are dropped, then the line is cut at
+every single U+0020, so inner empty tokens stay and a doubled or leading space
+shifts the fields.  Tokens are kept as
 exact strings: ``080`` and ``80`` are different ports, ``tcp`` and ``TCP``
 different protocols, and tabs or carriage returns stay inside their token.
 
