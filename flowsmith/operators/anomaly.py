@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsmith.functions.parsing import window_start_micros
+from flowsmith.session import ensure_checkpoint_dir
 
 #: The per-window features scored, in output order.
 FEATURES = ["packets", "destinations", "dst_ports"]
@@ -45,6 +46,7 @@ def host_windows(packets: DataFrame, width: timedelta = timedelta(minutes=1)) ->
 def flow_anomaly_scores(packets: DataFrame, width: timedelta = timedelta(minutes=1),
                         threshold: float = 6.0) -> DataFrame:
     """Robust z-score of every (source, window) against all windows of the input."""
+    ensure_checkpoint_dir(packets.sparkSession)
     windows = host_windows(packets, width).checkpoint(eager=True)
     medians = windows.agg(*[F.percentile_approx(f, 0.5, 10_000).alias(f) for f in FEATURES])
     med = medians.first()

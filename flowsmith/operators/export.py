@@ -65,7 +65,7 @@ from flowsmith.functions.ordering import (
     suffix_min_by_position,
 )
 from flowsmith.functions.parsing import FLOW_KEY
-from flowsmith.session import ship_package
+from flowsmith.session import ensure_checkpoint_dir, ship_package
 
 TIMEOUT = "timeout"
 REACH_N = "reach_N"
@@ -369,6 +369,7 @@ def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT
     the input size and the threshold, capped at about a million.
     """
     _check_threshold(threshold)
+    ensure_checkpoint_dir(packets.sparkSession)
     rows = flow_updates(packets)
     if timeout is not None:
         rows = rows.join(due_positions(packets, timeout), "seq")
@@ -385,6 +386,7 @@ def export_updates(rows: DataFrame, has_timeout: bool, threshold: int | None,
     Lets several threshold settings share one set of updates.
     """
     _check_threshold(threshold)
+    ensure_checkpoint_dir(rows.sparkSession)
     n = rows.count()
     if block_rows is None:
         block_rows = block_rows_for(rows.sparkSession, n, 4 * int(threshold or 1))

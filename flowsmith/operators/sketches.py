@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from flowsmith.functions.parsing import FLOW_KEY
 from flowsmith.session import ship_package
+from flowsmith.session import ensure_checkpoint_dir
 
 #: Relative standard deviation requested from HyperLogLog++ for flow counts.
 #: 0.008 gives 2^15 registers (24 KB), about 0.6% standard error, so a 2%
@@ -89,6 +90,7 @@ def approx_heavy_hitter_flows(packets: DataFrame, phi: float = 0.001,
         raise ValueError("need 0 < eps < phi <= 1")
     k = int(math.ceil(1.0 / eps))
     ship_package(packets.sparkSession)
+    ensure_checkpoint_dir(packets.sparkSession)
     summaries = packets.select(*FLOW_KEY).mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
     merged = (summaries.groupBy(*FLOW_KEY).agg(F.sum("_c").alias("_c"))
               .checkpoint(eager=True))
