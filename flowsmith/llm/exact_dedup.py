@@ -23,8 +23,9 @@ def half_sha256(text: Column) -> Column:
 def _decide(rows: DataFrame, key: str) -> DataFrame:
     """Verdicts for rows that are equal exactly when ``key`` is."""
     order = F.struct((-F.col("n_points")).alias("n"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    groups = rows.groupBy(F.col(key).alias("__key")).agg(F.min(order).alias("first"),
-                                                        F.count("*").alias("group_size"))
+    # Stored, so that the join deals both sides out anew and can split a huge group.
+    groups = stored(rows.groupBy(F.col(key).alias("__key")).agg(F.min(order).alias("first"),
+                                                               F.count("*").alias("group_size")))
     return rows.join(groups, rows[key] == groups["__key"]).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", "text_key")

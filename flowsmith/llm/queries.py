@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsmith.llm import exact_dedup, mixing, quality, simhash, token_counts
+from flowsmith.llm import (
+    exact_dedup,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    warc,
+)
 
 #: Token limit that a training context of the counted model has.
 CONTEXT_TOKENS = 4096
@@ -76,3 +86,33 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stands for all documents with equal text."""
     return exact_dedup.exact_duplicates(table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2,048 tokens."""
+    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and report every record."""
+    archives = warc.archive_pages(table(spark, tables_dir, "pages"))
+    return warc.read_archives(archives, payloads=False).select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of("refers_to").alias("refers_to"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of secrets in every document."""
+    text = F.coalesce("text", F.lit(""))
+    base = table(spark, tables_dir, "documents").select(
+        "doc_id", text.alias("text"), secret_scan.pattern_spans(text).alias("base"))
+    more = base.select("doc_id", "base", secret_scan.entropy_spans(F.col("text"), F.col("base")).alias("more"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return more.select("doc_id", *[count(kind) for kind in secret_scan.KINDS],
+                       F.sha2(secret_scan.span_text(F.col("base")), 256).alias("base_sha256"),
+                       secret_scan.span_text(F.array_sort(F.concat("base", "more"))).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in the documents."""
+    return licenses.license_notices(table(spark, tables_dir, "documents"))
