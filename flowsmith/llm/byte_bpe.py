@@ -13,7 +13,7 @@ import pyarrow as pa
 from flowsmith.llm.texts import binary_array, space_cuts, text_slices
 
 #: Bytes of text whose distinct words are merged together.
-MERGE_BYTES = 16 << 20
+MERGE_BYTES = 8 << 20
 
 #: The pre-token pattern of byte-level BPE tokenizers with ``use_regex``.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
