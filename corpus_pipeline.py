@@ -17,8 +17,7 @@ from flowsmith.session import scratch_dir
 
 def reject_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; labelled documents train the classifier."""
-    labels = queries.table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality.train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train_quality_model(docs, queries.table(spark, sf_dir, "labels"))
     return quality.quality_verdicts(docs, model, "__verdict").filter(F.col("__verdict.kept")).select(*docs.columns)
 
 

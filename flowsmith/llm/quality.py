@@ -166,17 +166,18 @@ def _calibrate(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(b[0] / (np.std(score) + 1e-9)), float(b[1])
 
 
-def train_quality_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS, steps: int = 120,
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, steps: int = 120,
                         strength: float = 1e-6) -> QualityModel | None:
-    """Fit on ``labelled`` (doc_id, text, quality 1 for good and 0 for bad).
+    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality 1 for good and 0 for bad).
 
-    Rows with a null label are left out.  Beyond ``max_rows`` a seeded sample by
-    hash of id and text is used; a fifth of the rows calibrates the probabilities
-    and is not trained on.  Returns None when either class is missing.
+    Rows with a null id or label are left out.  Beyond ``max_rows`` labels a
+    seeded sample by hash is used, so that only those texts leave their place.  A
+    fifth of the documents calibrates the probabilities and is not trained on.
+    Returns None when either class is missing.
     """
-    order = F.xxhash64("doc_id", "text")
-    sample = (labelled.filter(F.col("quality").isNotNull()).select("doc_id", "text", "quality")
-              .orderBy(order, "quality").limit(max_rows))
+    order = F.xxhash64("doc_id", "quality")
+    chosen = (labels.select("doc_id", "quality").dropna().orderBy(order, "doc_id", "quality").limit(max_rows))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = arrow_function(_sparse_rows, "struct<bucket:array<int>,value:array<float>>")
     table = sample.select((F.col("quality") > 0).alias("good"), features("text").alias("f"),
                           (F.pmod(order, F.lit(5)) == 0).alias("held")).toArrow()

@@ -39,9 +39,7 @@ def tokenizer_file(name: str) -> str:
 
 def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel | None:
     """The quality classifier fitted on the labelled documents of the folder."""
-    labels = table(spark, tables_dir, "labels").select("doc_id", "quality")
-    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality.train_quality_model(documents.join(labels, "doc_id"))
+    return quality.train_quality_model(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
