@@ -12,17 +12,6 @@ if HERE not in sys.path:
     sys.path.insert(0, HERE)
 
 
-def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (which must be set)."""
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = os.path.join(base, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"{path} is missing")
-    return path
-
-
 @pytest.fixture(scope="session")
 def spark():
     from flowsmith.session import build_session

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pandas as pd
+import pytest
 
 TABLES = ["packet_lines", "capture_files", "sensors", "flow_history"]
 EPOCH = datetime(2026, 5, 4, tzinfo=timezone.utc)
@@ -62,3 +64,14 @@ def packets_from_flows(spark, flows_at):
         line = f"TCP 10.0.0.{ord(flow)} 4000 192.0.2.1 443"
         rows.append(("f", i + 1, at(ms), at(ms), line))
     return lines_frame(spark, rows)
+
+
+def data_dir(name: str) -> str:
+    """A folder of test tables under TEST_DATA_DIR (which must be set)."""
+    base = os.environ.get("TEST_DATA_DIR")
+    if not base:
+        pytest.skip("TEST_DATA_DIR is not set")
+    path = os.path.join(base, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is missing")
+    return path

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import export_loop
-from conftest import data_dir
-from frames import packets_from_flows
+from frames import data_dir, packets_from_flows
 from flowsmith.operators import export, ingest
 from flowsmith.plans import reports
 

@@ -4,8 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from frames import at, lines_frame, packets_from_flows
+from frames import data_dir, at, lines_frame, packets_from_flows
 from flowsmith.operators import flows, ingest
 from flowsmith.plans import incremental, jobs
 from flowsmith.sinks import files

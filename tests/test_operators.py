@@ -6,8 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from frames import at, lines_frame, packets_from_flows
+from frames import data_dir, at, lines_frame, packets_from_flows
 from flowsmith.functions.ordering import number_rows, prefix_sum_by_position, suffix_min_by_position
 from flowsmith.functions.keyed import keyed_sequence
 from flowsmith.operators import batches, flows, ingest, sketches, windows

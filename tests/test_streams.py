@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import export_loop
-from conftest import data_dir
-from frames import assert_same, duck
+from frames import data_dir, assert_same, duck
 from flowsmith.functions import parsing as P
 from flowsmith.operators import windows
 from flowsmith.plans import reports, streams
