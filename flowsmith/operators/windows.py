@@ -75,16 +75,17 @@ def window_top_flows(packets: DataFrame, width: timedelta = timedelta(minutes=1)
 
 
 def approx_window_distinct_flows(packets: DataFrame, width: timedelta = timedelta(minutes=1),
-                                 rsd: float = 0.01) -> DataFrame:
-    """Exact packets and a HyperLogLog++ estimate of distinct flows per window.
+                                 lg_k: int = 14) -> DataFrame:
+    """Exact packets and an estimate of distinct flows per window.
 
-    Each window keeps a fixed-size sketch instead of the set of its flows, so
-    memory per window does not grow with traffic.
+    Each window keeps a HyperLogLog sketch of at most ``2**lg_k`` registers, so
+    memory per window does not grow with traffic.  While a window has few flows
+    the sketch keeps their hashes themselves, so small counts come out exact.
     """
     w = _width_us(width)
+    sketch = F.hll_sketch_agg(F.to_json(F.struct(*FLOW_KEY)), F.lit(lg_k))
     agg = (packets.withColumn("_ws", window_start_micros(F.col("ts"), w))
            .groupBy("_ws").agg(F.count(F.lit(1)).alias("packets"),
-                               F.approx_count_distinct(F.struct(*FLOW_KEY), rsd)
-                               .cast("double").alias("flows_estimate")))
+                               F.hll_sketch_estimate(sketch).cast("double").alias("flows_estimate")))
     return agg.select(F.timestamp_micros("_ws").alias("window_start"), "packets",
                       "flows_estimate")

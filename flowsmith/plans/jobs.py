@@ -212,11 +212,17 @@ def apply_day_totals(spark: SparkSession, history_dir: str, day: str,
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was committed there."""
+    """The Parquet table at ``path``, or None when nothing was written there.
+
+    Any other failure to read is raised: taking it for an empty store would
+    restart stored totals at zero.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def merge_flow_totals_job(spark: SparkSession, tables_dir: str, day: str = "capture-day") -> DataFrame:

@@ -1,18 +1,15 @@
 """Streaming jobs run over a recorded day of packet lines.
 
-Each function replays ``packet_lines`` of a tables folder into a landing
-folder, one delivery per hour of receive time in arrival order, runs the
-streaming job over it until everything available is processed, and returns
-the job's output table.  This is how a recorded day is backfilled through
-the live pipeline, and it exercises the same checkpointed code path.
-
-``STREAM_FILES_PER_BATCH`` hourly deliveries make one micro-batch, so every
-job runs several micro-batches and carries its state between them.
+Each function lands ``packet_lines`` of a tables folder in a few deliveries, by
+hours of receive time, and runs the streaming job after each until everything
+available is processed.  This is how a recorded day is backfilled through the
+live pipeline; every run but the first resumes from the job's checkpoint.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,78 +21,85 @@ from flowsmith.sources import tables
 from flowsmith.streaming import export_stream, jobs
 from flowsmith.streaming import sources as S
 
-#: Hourly deliveries per micro-batch when a recorded day is replayed.
-STREAM_FILES_PER_BATCH = 6
+#: Deliveries in which a recorded day is replayed.
+DELIVERIES = 3
 
 
-def _land(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, str]:
+def _replay(spark: SparkSession, tables_dir: str, purpose: str,
+            job: Callable[[str, str], DataFrame]) -> tuple[DataFrame, str]:
+    """Run ``job(landing, out)`` after each delivery; its last result and ``out``."""
     base = scratch_dir(spark, purpose)
-    landing = os.path.join(base, "landing")
-    S.replay_by_hour(tables.read_packet_lines(spark, tables_dir), landing)
-    return landing, os.path.join(base, "out")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    lines = tables.read_packet_lines(spark, tables_dir)
+    hours = S.hours_of(lines) or [0]
+    step = -(-len(hours) // DELIVERIES)
+    for i in range(0, len(hours), step):
+        S.replay_by_hour(lines, landing, hours[i], hours[min(i + step, len(hours)) - 1])
+        result = job(landing, out)
+    return result, out
 
 
 def packet_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream lines into the packet table (repeats dropped, bad lines quarantined)."""
-    landing, out = _land(spark, tables_dir, "packet-stream")
-    packets, _ = jobs.run_packet_ingest(spark, landing, out, STREAM_FILES_PER_BATCH)
-    return packets
+    tables_written, _ = _replay(spark, tables_dir, "packet-stream",
+                                lambda landing, out: jobs.run_packet_ingest(spark, landing, out))
+    return tables_written[0]
 
 
 def flow_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-flow totals maintained by a stream."""
-    landing, out = _land(spark, tables_dir, "flow-counts-stream")
-    return jobs.run_flow_counts(spark, landing, out, STREAM_FILES_PER_BATCH)
+    return _replay(spark, tables_dir, "flow-counts-stream",
+                   lambda landing, out: jobs.run_flow_counts(spark, landing, out))[0]
 
 
 def running_flow_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One running-count update per arriving packet."""
-    landing, out = _land(spark, tables_dir, "running-stream")
-    return jobs.run_running_counts(spark, landing, out, STREAM_FILES_PER_BATCH)
+    return _replay(spark, tables_dir, "running-stream",
+                   lambda landing, out: jobs.run_running_counts(spark, landing, out))[0]
 
 
 def tumbling_flow_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 600 ms event-time windows per flow; late lines to a side output."""
-    landing, out = _land(spark, tables_dir, "tumbling-stream")
-    return jobs.run_tumbling_counts(spark, landing, out, max_files=STREAM_FILES_PER_BATCH)
+    return _replay(spark, tables_dir, "tumbling-stream",
+                   lambda landing, out: jobs.run_tumbling_counts(spark, landing, out))[0]
 
 
 def window_traffic_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed one-minute event-time windows: packets and distinct flows."""
-    landing, out = _land(spark, tables_dir, "totals-stream")
-    return jobs.run_window_totals(spark, landing, out, max_files=STREAM_FILES_PER_BATCH)
+    return _replay(spark, tables_dir, "totals-stream",
+                   lambda landing, out: jobs.run_window_totals(spark, landing, out))[0]
 
 
 def approx_distinct_flows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running distinct-flow estimate after the whole input."""
-    landing, out = _land(spark, tables_dir, "distinct-stream")
-    rows = jobs.run_distinct_estimate(spark, landing, out, max_files=STREAM_FILES_PER_BATCH)
+    rows = _replay(spark, tables_dir, "distinct-stream",
+                   lambda landing, out: jobs.run_distinct_estimate(spark, landing, out))[0]
     last = rows.agg(F.max("batch_id")).first()[0]
     return rows.where(F.col("batch_id") == F.lit(last)).select("packets", "flows_estimate")
 
 
 def keyed_batches_stream(spark: SparkSession, tables_dir: str, size: int = 3) -> DataFrame:
     """Full batches of ``size`` packets per flow released by a stream."""
-    landing, out = _land(spark, tables_dir, "batches-stream")
-    return jobs.run_keyed_batches(spark, landing, out, size, STREAM_FILES_PER_BATCH)
+    return _replay(spark, tables_dir, "batches-stream",
+                   lambda landing, out: jobs.run_keyed_batches(spark, landing, out, size))[0]
 
 
 def write_by_key_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packets appended to one output per flow id, read back."""
-    landing, out = _land(spark, tables_dir, "by-key-stream")
-    return jobs.run_write_by_key(spark, landing, out, STREAM_FILES_PER_BATCH)
+    return _replay(spark, tables_dir, "by-key-stream",
+                   lambda landing, out: jobs.run_write_by_key(spark, landing, out))[0]
 
 
 def window_records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 101 ingest-time window records, each written once."""
-    landing, out = _land(spark, tables_dir, "window-records-stream")
-    return jobs.run_window_records(spark, landing, out, max_files=STREAM_FILES_PER_BATCH)
+    _, out = _replay(spark, tables_dir, "window-records-stream",
+                     lambda landing, out: jobs.run_window_records(spark, landing, out))
+    return jobs.close_window_records(spark, out)
 
 
 def _export(spark, tables_dir, purpose, timeout, threshold) -> DataFrame:
-    landing, out = _land(spark, tables_dir, purpose)
-    return export_stream.run_export_stream(spark, landing, out, timeout, threshold,
-                                           STREAM_FILES_PER_BATCH)
+    return _replay(spark, tables_dir, purpose, lambda landing, out: export_stream.run_export_stream(
+        spark, landing, out, timeout, threshold))[0]
 
 
 def flow_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,11 +134,9 @@ def flow_export_restart(spark: SparkSession, tables_dir: str,
     hours = S.hours_of(lines)
     middle = hours[len(hours) // 2] if hours else 0
     S.replay_by_hour(lines, landing, last_hour=middle - 1)
-    export_stream.run_export_stream(spark, landing, out, timeout, threshold,
-                                    STREAM_FILES_PER_BATCH)
+    export_stream.run_export_stream(spark, landing, out, timeout, threshold)
     S.replay_by_hour(lines, landing, first_hour=middle)
-    return export_stream.run_export_stream(spark, landing, out, timeout, threshold,
-                                           STREAM_FILES_PER_BATCH)
+    return export_stream.run_export_stream(spark, landing, out, timeout, threshold)
 
 
 # ---------------------------------------------------------------------------

@@ -9,6 +9,7 @@ test) do we pick a private folder of our own.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -45,13 +46,19 @@ def build_session(master: str | None = None, app_name: str = "flowsmith",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the reliable checkpoint folder, setting a private one only if unset."""
+    """Return the reliable checkpoint folder, setting a private one only if unset.
+
+    A private folder serves only when driver and executors are one process; on a
+    cluster ``spark.checkpoint.dir`` must name a folder that all of them share.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="flowsmith-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsmith.functions.parsing import FLOW_KEY
-from flowsmith.session import session_settings
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -89,20 +88,13 @@ def write_by_key(df: DataFrame, path: str, key: str, order_col: str = "seq",
     writer.text(path)
 
 
-#: Per-key outputs listed by the driver up to this many folders; Spark's default
-#: starts a listing job with one task per folder above 32.
-KEY_LISTING_LIMIT = 100_000
-
-
 def read_by_key(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back outputs written by :func:`write_by_key` with the record ``schema``.
 
     A key-split output has one folder per key value; the folders are listed
-    once when the DataFrame is created, on the driver.
+    once when the DataFrame is created.
     """
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold":
-                                  str(KEY_LISTING_LIMIT)}):
-        lines = read_lines(spark, path)
+    lines = read_lines(spark, path)
     return lines.select(F.from_json("value", schema).alias("r")).select("r.*")
 
 

@@ -100,7 +100,7 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import functions as F
     from pyspark.sql import Window
 
-    raw = (spark.read.text(path)
+    raw = (spark.read.text(path, lineSep="\n")
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("capture_file"),
                    F.col("_metadata.file_block_start").alias("_block"),

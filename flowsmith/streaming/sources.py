@@ -1,50 +1,63 @@
 """Streaming sources for packet lines and the helpers every stream shares.
 
-Collectors land packet lines as Parquet files in a folder; a stream reads
-that folder with the declared schema, and file order (modification time)
-is arrival order.  :func:`replay_by_hour` lands an existing table in the
-same layout, one file per hour of receive time in arrival order, which is
-how a historical day is pushed through the streaming jobs (backfills and
-tests).
-
-Copies of a line are equal in every column, so de-duplication keys include
-the time column the stream's watermark is defined on: state for a line is
-dropped once the watermark passes it, instead of growing for ever.
+Collectors land packet lines as Parquet files, one folder per delivery.
+:func:`unique_line_stream` is the source of every stream: it drops repeated
+deliveries of a line, however late a copy comes, and keeps each line once in a
+store that the other streams read.  Copies of a line are equal in every column,
+so a new line is compared only with stored lines of the same receive hour.
+
+:func:`replay_by_hour` lands a stretch of an existing table as one delivery,
+which is how a historical day is pushed through the streaming jobs (backfills
+and tests).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsmith.functions import parsing as P
 from flowsmith.sources.tables import PACKET_LINES_SCHEMA
 
-#: How long a repeated delivery of a line may trail its first copy.
-REPEAT_WINDOW = "10 minutes"
-
-#: Hour of receive time, in microseconds, used to cut a replay into files.
+#: Hour of receive time, in microseconds.
 HOUR_US = 3_600_000_000
 
 
-def read_line_stream(spark: SparkSession, landing_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the packet-line files of ``landing_dir`` with the declared schema."""
-    reader = spark.readStream.schema(PACKET_LINES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # One folder per delivery; the file-level glob picks up new folders as they land.
-    return reader.parquet(os.path.join(landing_dir, "*", "*.parquet"))
+def receive_hour() -> Column:
+    """Hours from the epoch to the line's receive time."""
+    return F.floor(F.unix_micros("received_at") / F.lit(HOUR_US)).cast("bigint")
+
+
+def unique_lines_path(out_dir: str) -> str:
+    return os.path.join(out_dir, "unique_lines")
 
 
-def unique_stream_lines(lines: DataFrame, time_col: str = "received_at",
-                        delay: str = REPEAT_WINDOW) -> DataFrame:
-    """Drop repeated deliveries of a line across micro-batches with bounded state."""
-    return (lines.withWatermark(time_col, delay)
-            .dropDuplicates(["capture_file", "line_no", time_col]))
+def unique_line_stream(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """Take up what has landed, then stream each line of ``landing_dir`` once.
+
+    Lines go to ``out_dir/unique_lines``, one folder per micro-batch and receive
+    hour; a replayed micro-batch overwrites its own folder.
+    """
+    store = unique_lines_path(out_dir)
+    key = ["capture_file", "line_no", "received_at"]
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(key).withColumn("hour", receive_hour())
+        if batch_id:
+            hours = [r[0] for r in batch.select(receive_hour().alias("h")).distinct().collect()]
+            known = (batch.sparkSession.read.schema(PACKET_LINES_SCHEMA).parquet(store)
+                     .where((F.col("batch") < batch_id) & F.col("hour").isin(hours)).select(*key))
+            fresh = fresh.join(known, key, "left_anti")
+        (fresh.select(*PACKET_LINES_SCHEMA.names, "hour").write.mode("overwrite").partitionBy("hour")
+         .parquet(os.path.join(store, f"batch={batch_id}")))
+
+    landed = spark.readStream.schema(PACKET_LINES_SCHEMA).parquet(os.path.join(landing_dir, "*", "*.parquet"))
+    run_available(landed.writeStream.foreachBatch(keep_new)
+                  .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "unique-lines")))
+    return spark.readStream.schema(PACKET_LINES_SCHEMA).parquet(os.path.join(store, "*", "*", "*.parquet"))
 
 
 def with_event_time(lines: DataFrame) -> DataFrame:
@@ -59,39 +72,22 @@ def valid_packets(lines: DataFrame) -> DataFrame:
                     *P.packet_fields(F.col("line"))))
 
 
-def arrival_order() -> list:
-    """Sort order of arrival: receive time, then file, then line number."""
-    return [F.col("received_at"), F.col("capture_file"), F.col("line_no")]
-
-
 def replay_by_hour(lines: DataFrame, landing_dir: str, first_hour: int | None = None,
-                   last_hour: int | None = None) -> list[int]:
-    """Land ``lines`` in ``landing_dir``, one Parquet file per hour of receive time.
+                   last_hour: int | None = None) -> None:
+    """Land the ``lines`` received in some hours as one delivery of many files.
 
-    Files are written in hour order so that file order is arrival order.
-    ``first_hour``/``last_hour`` (hour numbers since the epoch, inclusive)
-    land a slice, for staged deliveries.  Returns the hours landed.
+    ``first_hour`` and ``last_hour`` are hour numbers since the epoch, inclusive.
     """
-    hour = F.floor(F.unix_micros("received_at") / F.lit(HOUR_US)).cast("bigint")
-    tagged = lines.withColumn("_hour", hour)
     if first_hour is not None:
-        tagged = tagged.where(F.col("_hour") >= first_hour)
+        lines = lines.where(receive_hour() >= first_hour)
     if last_hour is not None:
-        tagged = tagged.where(F.col("_hour") <= last_hour)
-    staged = landing_dir.rstrip("/") + ".staging"
-    tagged.write.mode("overwrite").partitionBy("_hour").parquet(staged)
-    by_hour = lines.sparkSession.read.parquet(staged)
-    hours = [r[0] for r in by_hour.select("_hour").distinct().orderBy("_hour").collect()]
-    for h in hours:
-        (by_hour.where(F.col("_hour") == h).drop("_hour").coalesce(1)
-         .write.mode("overwrite").parquet(os.path.join(landing_dir, f"hour-{h:012d}")))
-    return hours
+        lines = lines.where(receive_hour() <= last_hour)
+    lines.write.mode("overwrite").parquet(os.path.join(landing_dir, f"hours-{first_hour}-{last_hour}"))
 
 
 def hours_of(lines: DataFrame) -> list[int]:
     """The hours of receive time present in ``lines``, ascending."""
-    hour = F.floor(F.unix_micros("received_at") / F.lit(HOUR_US)).cast("bigint")
-    return [r[0] for r in lines.select(hour.alias("h")).distinct().orderBy("h").collect()]
+    return [r[0] for r in lines.select(receive_hour().alias("h")).distinct().orderBy("h").collect()]
 
 
 def run_available(writer, query_name: str | None = None) -> StreamingQuery:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import export_loop
-from frames import data_dir, assert_same, duck
+from frames import assert_same, at, data_dir, duck, lines_frame, packets_from_flows
 from flowsmith.functions import parsing as P
 from flowsmith.operators import windows
 from flowsmith.plans import reports, streams
@@ -15,9 +15,6 @@ from flowsmith.sources import tables
 from flowsmith.streaming import export_stream, jobs
 from flowsmith.streaming import sources as S
 
-FILES_PER_BATCH = 3
-
-
 @pytest.fixture(scope="module")
 def landed(spark):
     import tempfile
@@ -25,7 +22,10 @@ def landed(spark):
     tables_dir = data_dir("sf0.001")
     base = tempfile.mkdtemp(prefix="flowsmith-stream-")
     landing = os.path.join(base, "landing")
-    S.replay_by_hour(tables.read_packet_lines(spark, tables_dir), landing)
+    lines = tables.read_packet_lines(spark, tables_dir)
+    hours = S.hours_of(lines)
+    for first, last in ((hours[0], hours[5]), (hours[6], hours[-1])):
+        S.replay_by_hour(lines, landing, first, last)
     return tables_dir, landing
 
 
@@ -35,36 +35,35 @@ def _sql(tables_dir, sql):
 
 def test_packet_ingest_stream(spark, landed, scratch):
     tables_dir, landing = landed
-    packets, quarantine = jobs.run_packet_ingest(spark, landing, scratch, FILES_PER_BATCH)
+    packets, quarantine = jobs.run_packet_ingest(spark, landing, scratch)
     assert_same(packets.toPandas(), _sql(tables_dir, streams.PACKET_STREAM_INGEST_SQL))
     assert_same(quarantine.toPandas(), _sql(tables_dir, reports.QUARANTINE_BAD_LINES_SQL))
 
 
 def test_flow_counts_stream(spark, landed, scratch):
     tables_dir, landing = landed
-    got = jobs.run_flow_counts(spark, landing, scratch, FILES_PER_BATCH)
+    got = jobs.run_flow_counts(spark, landing, scratch)
     assert_same(got.toPandas(), _sql(tables_dir, reports.FLOW_COUNTS_SQL))
 
 
 def test_running_counts_and_batches_stream(spark, landed, scratch):
     tables_dir, landing = landed
-    running = jobs.run_running_counts(spark, landing, os.path.join(scratch, "r"),
-                                      FILES_PER_BATCH)
+    running = jobs.run_running_counts(spark, landing, os.path.join(scratch, "r"))
     assert_same(running.toPandas(), _sql(tables_dir, streams.RUNNING_FLOW_COUNTS_STREAM_SQL))
-    released = jobs.run_keyed_batches(spark, landing, os.path.join(scratch, "b"), 3,
-                                      FILES_PER_BATCH)
+    released = jobs.run_keyed_batches(spark, landing, os.path.join(scratch, "b"), 3)
     assert_same(released.toPandas(), _sql(tables_dir, streams.KEYED_BATCHES_STREAM_SQL))
 
 
 def test_window_records_stream(spark, landed, scratch):
     tables_dir, landing = landed
-    got = jobs.run_window_records(spark, landing, scratch, max_files=FILES_PER_BATCH)
+    jobs.run_window_records(spark, landing, scratch)
+    got = jobs.close_window_records(spark, scratch)
     assert_same(got.toPandas(), _sql(tables_dir, streams.WINDOW_RECORDS_STREAM_SQL))
 
 
 def test_tumbling_stream_emits_closed_windows_exactly(spark, landed, scratch):
     tables_dir, landing = landed
-    got = jobs.run_tumbling_counts(spark, landing, scratch, max_files=FILES_PER_BATCH)
+    got = jobs.run_tumbling_counts(spark, landing, scratch)
     lines = tables.read_packet_lines(spark, tables_dir).dropDuplicates(["capture_file",
                                                                         "line_no"])
     late_us = 3_600_000_000
@@ -107,7 +106,7 @@ def test_export_stream_matches_plain_loop_and_survives_restart(spark, landed, sc
     tables_dir, landing = landed
     expected = _arrival_loop(spark, tables_dir, 10, 30)
     whole = export_stream.run_export_stream(spark, landing, os.path.join(scratch, "whole"),
-                                            timedelta(seconds=10), 30, FILES_PER_BATCH)
+                                            timedelta(seconds=10), 30)
     assert _as_tuples(whole) == expected
     records = export_stream.read_stream_records(spark, os.path.join(scratch, "whole"))
     assert records.count() == len(expected)
@@ -118,23 +117,21 @@ def test_export_stream_matches_plain_loop_and_survives_restart(spark, landed, sc
     staged = os.path.join(scratch, "staged")
     out = os.path.join(scratch, "restart")
     S.replay_by_hour(lines, staged, last_hour=cut - 1)
-    export_stream.run_export_stream(spark, staged, out, timedelta(seconds=10), 30,
-                                    FILES_PER_BATCH)
+    export_stream.run_export_stream(spark, staged, out, timedelta(seconds=10), 30)
     S.replay_by_hour(lines, staged, first_hour=cut)
-    resumed = export_stream.run_export_stream(spark, staged, out, timedelta(seconds=10), 30,
-                                              FILES_PER_BATCH)
+    resumed = export_stream.run_export_stream(spark, staged, out, timedelta(seconds=10), 30)
     assert _as_tuples(resumed) == expected
 
 
 def test_threshold_only_stream(spark, landed, scratch):
     tables_dir, landing = landed
-    got = export_stream.run_export_stream(spark, landing, scratch, None, 25, FILES_PER_BATCH)
+    got = export_stream.run_export_stream(spark, landing, scratch, None, 25)
     assert _as_tuples(got) == _arrival_loop(spark, tables_dir, None, 25)
 
 
 def test_window_totals_stream_emits_closed_windows_exactly(spark, landed, scratch):
     tables_dir, landing = landed
-    got = jobs.run_window_totals(spark, landing, scratch, max_files=FILES_PER_BATCH)
+    got = jobs.run_window_totals(spark, landing, scratch)
     lines = tables.read_packet_lines(spark, tables_dir).dropDuplicates(["capture_file",
                                                                         "line_no"])
     late = F.col("ts").isNotNull() & (
@@ -157,9 +154,25 @@ def test_window_totals_stream_emits_closed_windows_exactly(spark, landed, scratc
 
 def test_distinct_estimate_stream_within_bound(spark, landed, scratch):
     tables_dir, landing = landed
-    rows = jobs.run_distinct_estimate(spark, landing, scratch, max_files=FILES_PER_BATCH)
+    rows = jobs.run_distinct_estimate(spark, landing, scratch)
     ordered = rows.orderBy("batch_id").collect()
     exact = reports.distinct_flow_count(spark, tables_dir).first()
     assert ordered[-1].packets == exact.packets
     assert abs(ordered[-1].flows_estimate - exact.flows) <= 0.02 * exact.flows
     assert [r.packets for r in ordered] == sorted(r.packets for r in ordered)
+
+
+def test_late_delivery_is_counted_once_and_short_input_is_closed(spark, scratch):
+    """Three deliveries: two packets, a copy of the first, and one received two hours earlier."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    hour = 3_600_000
+    first, second = packets_from_flows(spark, [("a", 3 * hour), ("b", 3 * hour + 1)]).collect()
+    late = ("g", 1, at(hour), at(hour), first["line"])
+    for i, rows in enumerate(([first, second], [first], [late])):
+        lines_frame(spark, rows).write.parquet(os.path.join(landing, f"delivery-{i}"))
+        counts = jobs.run_flow_counts(spark, landing, out)
+        packets, _ = jobs.run_packet_ingest(spark, landing, os.path.join(scratch, "ingest"))
+    assert sorted(r["packet_count"] for r in counts.collect()) == [1, 2]
+    assert packets.count() == 3
+    jobs.run_window_records(spark, landing, os.path.join(scratch, "records"))
+    assert jobs.close_window_records(spark, os.path.join(scratch, "records")).count() == 3
