@@ -13,7 +13,7 @@ import pyarrow as pa
 from flowsmith.llm.texts import binary_array, space_cuts, text_slices
 
 #: Bytes of text whose distinct words are merged together.
-MERGE_BYTES = 8 << 20
+MERGE_BYTES = 4 << 20
 
 #: The pre-token pattern of byte-level BPE tokenizers with ``use_regex``.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,11 +54,15 @@ def encode_texts(texts: pa.Array, tokenizer_path: str) -> Iterator[np.ndarray]:
                   else encoder.encode_ordinary(p) for p in pieces.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, merged), np.int64, len(merged))
         flat = np.fromiter(chain.from_iterable(merged), np.uint32, int(sizes.sum()))
+        del merged
         starts = np.cumsum(sizes) - sizes
         which = np.asarray(pieces.indices)
         counts = sizes[which]
         before = np.concatenate([[0], np.cumsum(counts)])
-        ids = flat[np.repeat(starts[which] - before[:-1], counts) + np.arange(before[-1])]
+        small = np.int32 if before[-1] < 2**31 else np.int64
+        at = np.repeat((starts[which] - before[:-1]).astype(small), counts)
+        at += np.arange(before[-1], dtype=small)
+        ids = flat[at]
         bounds = before[first]
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             yield ids[a:b]

@@ -18,7 +18,7 @@ from flowsmith.session import ship_package
 
 #: Bytes of text handled at once; bounds a task's memory whatever the batch
 #: size.  A longer single text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: The white space ``[\x20\x09-\x0D]`` that separates words.
 WHITE = np.zeros(256, bool)

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from flowsmith.llm.texts import arrow_function, binary_array, space_cuts, text_slices
 
 #: Bytes of text whose distinct words are merged together.
-MERGE_BYTES = 8 << 20
+MERGE_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=2)
