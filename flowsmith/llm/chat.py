@@ -22,9 +22,12 @@ PARTS = "array<struct<kind:string,text:string,ref:string,n_tokens:int>>"
 
 
 def escaped(text: Column) -> Column:
-    """``text`` without any ``<|``: a backslash doubles, and ``<|`` becomes ``<\\|``."""
+    """``text`` that can't form a ``<|``, not even with a part before it.
+
+    A backslash doubles; a ``|`` at the start or after ``<`` becomes ``\\|``.
+    """
     doubled = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
-    return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    return F.regexp_replace(doubled, r"\A\||(?<=<)\|", r"\\|")
 
 
 def unescaped(text: Column) -> Column:
