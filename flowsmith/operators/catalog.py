@@ -76,6 +76,12 @@ def capture_file_summary(lines: DataFrame, capture_files: DataFrame,
                     "sensor_id", "site"))
 
 
+def located_packets(packets: DataFrame, capture_files: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``packets`` with the ``sensor_id`` of their capture file and its ``site``; null where unknown."""
+    return (packets.join(capture_files.select("capture_file", "sensor_id"), "capture_file", "left")
+            .join(sensors.select("sensor_id", "site"), "sensor_id", "left"))
+
+
 def sensor_traffic_summary(packets: DataFrame, capture_files: DataFrame,
                            sensors: DataFrame) -> DataFrame:
     """Packets, distinct flows and capture files per (site, sensor).
@@ -85,9 +91,7 @@ def sensor_traffic_summary(packets: DataFrame, capture_files: DataFrame,
     """
     per_file_flow = packets.groupBy("capture_file", *P.FLOW_KEY).agg(
         F.count(F.lit(1)).alias("_n"))
-    catalogue = capture_files.select("capture_file", "sensor_id")
-    located = (per_file_flow.join(catalogue, "capture_file", "left")
-               .join(sensors.select("sensor_id", "site"), "sensor_id", "left"))
+    located = located_packets(per_file_flow, capture_files, sensors)
     # Null site or sensor form their own groups, as grouping keys do.
     return (located.groupBy("site", "sensor_id")
             .agg(F.sum("_n").cast("bigint").alias("packets"),

@@ -27,6 +27,18 @@ def flow_counts(packets: DataFrame) -> DataFrame:
                                      F.max("ts").alias("last_seen"))
 
 
+def flow_byte_totals(packets: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Packets and bytes per flow, with frame lengths from the capture index.
+
+    ``lengths`` has capture_file, line_no and frame_bytes; copies of an entry count
+    once.  ``byte_count`` is null where no packet of the flow has a known length.
+    """
+    known = lengths.select("capture_file", "line_no", "frame_bytes").dropDuplicates(["capture_file", "line_no"])
+    return packets.join(known, ["capture_file", "line_no"], "left").groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("packet_count"), F.sum("frame_bytes").alias("byte_count"),
+        F.count_if(F.col("frame_bytes").isNull()).alias("unknown_lengths"))
+
+
 def distinct_flow_count(packets: DataFrame) -> DataFrame:
     """Exact number of distinct flows and of packets, as one row."""
     return flow_counts(packets).agg(F.count(F.lit(1)).alias("flows"),

@@ -1,22 +1,22 @@
 """End-to-end batch jobs: read, transform, write, and return what was written.
 
-Every job takes its input location and an output folder.  The
-``*_job(spark, tables_dir)`` entry points read the tables folder and write
-under a fresh folder from :func:`flowsmith.session.scratch_dir` (inside the
-session's shared output or checkpoint location), then return the outputs read
-back, so callers see exactly what landed on storage.
+Every job takes its input location and an output folder, ``out_dir``.  A rerun
+into the same folder replaces what it writes.  Without one, a fresh folder from
+:func:`flowsmith.session.scratch_dir` is used (inside the session's shared output
+or checkpoint location).  Jobs return the outputs read back, so callers see
+exactly what landed on storage.
 """
 
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from flowsmith.operators import batches, export, flows, history, ingest, windows
+from flowsmith.operators import batches, catalog, export, flows, history, ingest, windows
 from flowsmith.plans import reports
 from flowsmith.session import scratch_dir
 from flowsmith.sinks import files
@@ -40,9 +40,9 @@ def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[Dat
     return spark.read.parquet(packets_path), spark.read.parquet(quarantine_path)
 
 
-def ingest_packet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_packet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw lines into a clean packet table (bad lines quarantined)."""
-    out = scratch_dir(spark, "ingest")
+    out = out_dir or scratch_dir(spark, "ingest")
     packets, _ = run_ingest(spark, tables.read_packet_lines(spark, tables_dir), out)
     return packets
 
@@ -53,7 +53,7 @@ def ingest_packet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_flow_export(spark: SparkSession, lines: DataFrame, out_dir: str,
                     timeout: timedelta = export.DEFAULT_TIMEOUT,
-                    threshold: int = export.DEFAULT_THRESHOLD) -> DataFrame:
+                    threshold: int = export.DEFAULT_THRESHOLD, include_open: bool = False) -> DataFrame:
     """The main job: packets, flow export, flow records split by reason.
 
     Bad lines go to ``out_dir/quarantine`` and never stop the job.  Flow
@@ -63,7 +63,7 @@ def run_flow_export(spark: SparkSession, lines: DataFrame, out_dir: str,
     ingest.quarantine_bad_lines(lines).write.mode("overwrite").parquet(
         os.path.join(out_dir, "quarantine"))
     packets = ingest.parse_packets(lines)
-    exports = export.export_flows(packets, timeout, threshold, include_open=False)
+    exports = export.export_flows(packets, timeout, threshold, include_open)
     exports_path = os.path.join(out_dir, "exports")
     exports.write.mode("overwrite").parquet(exports_path)
     written = spark.read.parquet(exports_path)
@@ -71,26 +71,40 @@ def run_flow_export(spark: SparkSession, lines: DataFrame, out_dir: str,
     return written.select(*export.EXPORT_COLUMNS)
 
 
-def flow_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_text_log_export(spark: SparkSession, log_dir: str, out_dir: str,
+                        timeout: timedelta = export.DEFAULT_TIMEOUT,
+                        threshold: int = export.DEFAULT_THRESHOLD, include_open: bool = True) -> DataFrame:
+    """The main job on a folder of plain text logs, which carry no clock.
+
+    All packets get the time of this run, so their order is that of the files'
+    paths and the lines in them, and no flow times out.
+    """
+    now = F.lit(datetime.now(timezone.utc))
+    lines = tables.read_text_log(spark, log_dir).withColumn("received_at", now)
+    return run_flow_export(spark, lines, out_dir, timeout, threshold, include_open).drop("last_seen")
+
+
+def flow_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export flows with a 10 s timeout and a 10,000-flow threshold; write records."""
-    out = scratch_dir(spark, "flow-export")
+    out = out_dir or scratch_dir(spark, "flow-export")
     return run_flow_export(spark, tables.read_packet_lines(spark, tables_dir), out)
 
 
-def write_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_flow_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the standard export as flow record lines and read them back."""
-    out = scratch_dir(spark, "flow-records")
+    out = out_dir or scratch_dir(spark, "flow-records")
     exports = export.export_flows(reports.packets(spark, tables_dir, with_seq=True))
     files.write_flow_records(exports, out)
     return files.read_flow_records(spark, out)
 
 
-def latest_flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write one line per reason and flow (the newest export) and read it back."""
-    out = scratch_dir(spark, "latest-records")
+def latest_flow_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one line per reason and flow, the newest export; return these exports as written."""
+    out = out_dir or scratch_dir(spark, "latest-records")
     exports = export.export_flows(reports.packets(spark, tables_dir, with_seq=True))
     latest = export.latest_export_per_flow(exports)
-    files.write_latest_flow_records(latest, out)
+    latest = _written(spark, latest, os.path.join(out, "latest"))
+    files.write_latest_flow_records(latest, os.path.join(out, "records"))
     return latest
 
 
@@ -112,15 +126,15 @@ def run_window_count(spark: SparkSession, lines: DataFrame, out_dir: str,
     return written
 
 
-def window_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def window_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """600 ms window counts, first 101 kept, one record output each."""
-    out = scratch_dir(spark, "window-count")
+    out = out_dir or scratch_dir(spark, "window-count")
     return run_window_count(spark, tables.read_packet_lines(spark, tables_dir), out)
 
 
-def write_window_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_window_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the capped window results as records and read them back."""
-    out = scratch_dir(spark, "window-records")
+    out = out_dir or scratch_dir(spark, "window-records")
     files.write_window_records(reports.cap_window_counts(spark, tables_dir), out)
     return files.read_window_records(spark, out)
 
@@ -153,18 +167,15 @@ def run_head_samples(spark: SparkSession, lines: DataFrame, out_dir: str,
     return out
 
 
-def head_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def head_sample_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the first 10,000 and 2,000,000 lines in file order to two text files."""
-    out = scratch_dir(spark, "head-samples")
+    out = out_dir or scratch_dir(spark, "head-samples")
     return run_head_samples(spark, tables.read_packet_lines(spark, tables_dir), out)
 
 
 # ---------------------------------------------------------------------------
 # Keyed outputs
 
-_KEYED_SCHEMA = "flow_id string, seq long, batch_no long"
-
-
 def run_keyed_sink(spark: SparkSession, packets: DataFrame, out_dir: str,
                    size: int = 1, key: str = "flow_id", replace_keys: bool = True) -> DataFrame:
     """Write full batches of ``size`` per key to one output per key value.
@@ -174,24 +185,68 @@ def run_keyed_sink(spark: SparkSession, packets: DataFrame, out_dir: str,
     keyed = ingest.key_packets(packets).select(key, "seq")
     full = batches.keyed_batches(keyed, key, size).select(key, "seq", "batch_no")
     files.write_by_key(full, out_dir, key, replace_keys=replace_keys)
-    return files.read_by_key(spark, out_dir, _KEYED_SCHEMA)
+    return files.read_by_key(spark, out_dir, full.schema)
 
 
-def keyed_sink_job(spark: SparkSession, tables_dir: str, size: int = 1) -> DataFrame:
+def keyed_sink_job(spark: SparkSession, tables_dir: str, size: int = 1,
+                   out_dir: str | None = None) -> DataFrame:
     """Split packets by flow into one output per flow, in full batches of ``size``."""
-    out = scratch_dir(spark, "keyed-sink")
+    out = out_dir or scratch_dir(spark, "keyed-sink")
     return run_keyed_sink(spark, reports.packets(spark, tables_dir, with_seq=True), out, size,
-                          replace_keys=False)
+                          replace_keys=bool(out_dir))
 
 
-def write_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_by_key(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write packets to one output per flow id and read the records back."""
-    out = scratch_dir(spark, "by-key")
+    out = out_dir or scratch_dir(spark, "by-key")
     keyed = ingest.key_packets(reports.packets(spark, tables_dir, with_seq=True))
-    files.write_by_key(keyed.select("flow_id", "seq"), out, "flow_id", replace_keys=False)
+    files.write_by_key(keyed.select("flow_id", "seq"), out, "flow_id",
+                       replace_keys=bool(out_dir))
     return files.read_by_key(spark, out, "flow_id string, seq long")
 
 
+def split_log_by_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      key: str = "site") -> DataFrame:
+    """Write every site its own part of the log and read all parts back.
+
+    ``key`` may be any packet column, or the ``sensor_id`` or ``site`` of the
+    packet's capture file.  Packets without a key get an output of their own.
+    """
+    out = out_dir or scratch_dir(spark, "by-site")
+    located = catalog.located_packets(reports.packets(spark, tables_dir, with_seq=True),
+                                      tables.read_capture_files(spark, tables_dir),
+                                      tables.read_sensors(spark, tables_dir))
+    columns = ["site", "seq", "capture_file", "line_no"]
+    records = located.select(*dict.fromkeys([*columns, key]))
+    files.write_by_key(records, out, key, replace_keys=bool(out_dir))
+    return files.read_by_key(spark, out, records.schema).select(*columns)
+
+
+SPLIT_LOG_BY_SITE_SQL = reports.PACKETS_SQL + """
+SELECT site, seq, capture_file, line_no
+FROM packets LEFT JOIN capture_files USING (capture_file) LEFT JOIN sensors USING (sensor_id)
+"""
+
+
+# ---------------------------------------------------------------------------
+# Quarantine and late lines
+
+
+def quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines that can't become packets as a table of their own."""
+    return _written(spark, reports.quarantine_bad_lines(spark, tables_dir), out_dir or scratch_dir(spark, "quarantine"))
+
+
+def late_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines that arrived too late as a table of their own."""
+    return _written(spark, reports.late_packet_lines(spark, tables_dir), out_dir or scratch_dir(spark, "late-lines"))
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Flow history maintenance
 
@@ -225,9 +280,10 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_flow_totals_job(spark: SparkSession, tables_dir: str, day: str = "capture-day") -> DataFrame:
+def merge_flow_totals_job(spark: SparkSession, tables_dir: str, day: str = "capture-day",
+                          out_dir: str | None = None) -> DataFrame:
     """Upsert the day's flow totals into a new flow-history version."""
-    out = scratch_dir(spark, "flow-history")
+    out = out_dir or scratch_dir(spark, "flow-history")
     earlier = history.latest_flow_history(tables.read_flow_history(spark, tables_dir))
     today = flows.flow_counts(reports.packets(spark, tables_dir))
     return apply_day_totals(spark, out, day, earlier, today)

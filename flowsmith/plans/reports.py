@@ -18,7 +18,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsmith.operators import batches, catalog, flows, history, ingest, sketches, windows
+from flowsmith.operators import batches, catalog, flows, history, hosts, ingest, sketches, windows
 from flowsmith.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -153,6 +153,44 @@ def flow_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 FLOW_COUNTS_SQL = PACKETS_SQL + "SELECT * FROM flow_counts"
 
 
+def flow_byte_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packets and bytes of every flow, by the capture index's frame lengths."""
+    return flows.flow_byte_totals(packets(spark, tables_dir), tables.read_packet_lengths(spark, tables_dir))
+
+
+FLOW_BYTE_TOTALS_SQL = PACKETS_SQL + """
+SELECT src_ip, src_port, dst_ip, dst_port, count(*) AS packet_count,
+       sum(frame_bytes) AS byte_count, count(*) - count(frame_bytes) AS unknown_lengths
+FROM packets LEFT JOIN (SELECT DISTINCT capture_file, line_no, frame_bytes FROM packet_lengths)
+  USING (capture_file, line_no)
+GROUP BY ALL
+"""
+
+
+def host_traffic_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic, peers and destinations of every address."""
+    return hosts.host_traffic_profiles(packets(spark, tables_dir))
+
+
+HOST_TRAFFIC_PROFILES_SQL = PACKETS_SQL + """
+, ends AS (
+  SELECT src_ip AS address, dst_ip AS peer, (dst_ip, dst_port) AS destination, 1 AS sent, ts FROM packets
+  UNION ALL
+  SELECT dst_ip, src_ip, NULL, 0, ts FROM packets)
+SELECT address, sum(sent) AS packets_sent, sum(1 - sent) AS packets_received,
+       count(DISTINCT peer) AS peers, count(DISTINCT destination) AS destinations,
+       min(ts) AS first_seen, max(ts) AS last_seen
+FROM ends GROUP BY address
+"""
+
+
+def contact_trace(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
+    """Addresses reachable from ``start``, by default the source with the most destinations."""
+    numbered = packets(spark, tables_dir, with_seq=True)
+    start = hosts.busiest_source(numbered) if start is None else start
+    return hosts.contact_trace(numbered, start or "")
+
+
 def distinct_flow_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact count of distinct flows and of valid packets."""
     return flows.distinct_flow_count(packets(spark, tables_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsmith.functions.parsing import FLOW_KEY
 
@@ -74,10 +75,11 @@ def write_by_key(df: DataFrame, path: str, key: str, order_col: str = "seq",
     files follow that order.  With ``replace_keys`` partition overwrite is
     dynamic: a rerun replaces the outputs of the keys it writes and leaves the
     others alone.  A first write into a new folder can pass ``False`` and skip
-    the per-key commit step, which moves every key's folder one by one.
+    the per-key commit step, which moves every key's folder one by one.  Folders
+    are named ``_key=is-<value>``, and ``_key=null`` for rows without a key.
     """
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    out = (df.withColumn("_key", F.col(key).cast("string"))
+    out = (df.withColumn("_key", F.coalesce(F.concat(F.lit("is-"), F.col(key).cast("string")), F.lit("null")))
            .repartitionByRange(int(parts), F.col("_key"), F.col(order_col))
            .sortWithinPartitions("_key", order_col))
     writer = (out.select("_key", F.to_json(F.struct(*[F.col(c) for c in df.columns]))
@@ -88,7 +90,7 @@ def write_by_key(df: DataFrame, path: str, key: str, order_col: str = "seq",
     writer.text(path)
 
 
-def read_by_key(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_by_key(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back outputs written by :func:`write_by_key` with the record ``schema``.
 
     A key-split output has one folder per key value; the folders are listed

@@ -43,6 +43,13 @@ SENSORS_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+#: Frame length of each packet, from the capture index.
+PACKET_LENGTHS_SCHEMA = T.StructType([
+    T.StructField("capture_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("frame_bytes", T.IntegerType()),
+])
+
 #: Earlier per-flow totals (snapshots).
 FLOW_HISTORY_SCHEMA = T.StructType([
     T.StructField("src_ip", T.StringType()),
@@ -56,6 +63,7 @@ FLOW_HISTORY_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "packet_lines": PACKET_LINES_SCHEMA,
+    "packet_lengths": PACKET_LENGTHS_SCHEMA,
     "capture_files": CAPTURE_FILES_SCHEMA,
     "sensors": SENSORS_SCHEMA,
     "flow_history": FLOW_HISTORY_SCHEMA,
@@ -84,6 +92,10 @@ def read_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensors")
 
 
+def read_packet_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "packet_lengths")
+
+
 def read_flow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flow_history")
 

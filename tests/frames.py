@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-TABLES = ["packet_lines", "capture_files", "sensors", "flow_history"]
+TABLES = ["packet_lines", "packet_lengths", "capture_files", "sensors", "flow_history"]
 EPOCH = datetime(2026, 5, 4, tzinfo=timezone.utc)
 
 

@@ -54,6 +54,37 @@ def test_write_by_key_replaces_only_rewritten_keys(spark, scratch):
     assert back == [("A/1:x", 5), ("B", 2)]
 
 
+def test_null_and_empty_keys_have_outputs_of_their_own(spark, scratch):
+    schema = "k string, seq long"
+    rows = [(None, 0), ("", 1), ("null", 2), (" A", 3), ("a", 4)]
+    files.write_by_key(spark.createDataFrame(rows, schema), scratch, "k")
+    assert len([f for f in os.listdir(scratch) if f.startswith("_key=")]) == 5
+    files.write_by_key(spark.createDataFrame([("", 9)], schema), scratch, "k")
+    back = {r.seq: r.k for r in files.read_by_key(spark, scratch, schema).collect()}
+    assert back == {0: None, 9: "", 2: "null", 3: " A", 4: "a"}
+
+
+def test_split_by_any_column_can_be_rerun(spark, scratch):
+    for _ in range(2):
+        rows = jobs.split_log_by_site(spark, data_dir("sf0.001"), scratch, key="sensor_id")
+        assert rows.count() == rows.select("seq").distinct().count() > 0
+
+
+def test_text_logs_are_exported(spark, scratch):
+    # Made-up logs: equal lines are separate packets, and a CR doesn't end a line.
+    logs, out = os.path.join(scratch, "logs"), os.path.join(scratch, "out")
+    os.mkdir(logs)
+    for name, text in (("b", "TCP c 1 d 2\nTCP a 1 b 2\r x\n"), ("a", "TCP a 1 b 2\nTCP a 1 b 2\nbad\n\n")):
+        with open(os.path.join(logs, name), "w", newline="") as f:
+            f.write(text)
+    for _ in range(2):
+        rows = jobs.run_text_log_export(spark, logs, out, threshold=2)
+        got = sorted((r.seq, r.src_ip, r.reason, r.packet_count, r.export_seq) for r in rows.collect())
+        assert got == [(1, "a", "reach_N", 2, 2), (2, "c", "reach_N", 1, 2), (3, "a", "open", 1, None)]
+        assert files.read_flow_records(spark, os.path.join(out, "records")).count() == 3
+        assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 2
+
+
 def test_keyed_sink_writes_full_batches(spark, scratch):
     flows_at = [("A", i) for i in range(7)] + [("B", 100), ("B", 101)]
     packets = ingest.parse_packets(packets_from_flows(spark, flows_at))
