@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from frames import data_dir, at, lines_frame, packets_from_flows
 from flowsmith.operators import flows, ingest
-from flowsmith.plans import incremental, jobs
+from flowsmith.plans import incremental, jobs, revisions
 from flowsmith.sinks import files
 
 
@@ -154,3 +154,16 @@ def test_applying_a_day_twice_adds_it_once(spark, scratch):
     assert first == again
     got = {(r.src_ip, r.packet_count, r.seen_today) for r in first}
     assert got == {("a", 8, True), ("c", 7, False), ("e", 1, True)}
+
+
+def test_window_revisions_do_not_depend_on_the_runs(spark, scratch):
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "packet_lines.parquet"))
+    middle = lines.selectExpr("date_trunc('hour', percentile_approx(received_at, 0.5))").first()[0]
+    whole = revisions.publish_revisions(spark, lines, os.path.join(scratch, "whole"))
+    parts = os.path.join(scratch, "parts")
+    revisions.publish_revisions(spark, lines.where(F.col("received_at") < F.lit(middle)), parts)
+    for _ in range(2):
+        got = revisions.publish_revisions(spark, lines, parts)
+        assert sorted(got.collect()) == sorted(whole.collect())
+    assert got.where("revision_no > 0").count() > 0
+    assert revisions.publish_revisions(spark, lines.limit(0), os.path.join(scratch, "none")).count() == 0
