@@ -4,9 +4,8 @@
 One bulk flow can hold a large share of a whole day's packets, so these
 helpers salt the window by a block of the dense ``seq``: each (key, block)
 window is bounded by the block size, and a small per-(key, block) summary
-carries counts and neighbours across block borders.  The summary has one row
-per (key, block) that occurs; for a hot key that is the number of blocks, for
-a cold key one row, so it never approaches the size of the input.
+carries counts and neighbours across block borders.  Only keys that span
+several blocks are in the summary, so it stays small beside the input.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from flowsmith.functions.ordering import DEFAULT_BLOCK_ROWS, block_of
 
 def keyed_sequence(df: DataFrame, key_cols: list[str], seq_col: str = "seq",
                    carry_cols: tuple[str, ...] = (),
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   block_rows: int = DEFAULT_BLOCK_ROWS,
+                   starts: DataFrame | None = None) -> DataFrame:
     """Add, per row, its place among the rows of its key in ``seq_col`` order.
 
     Adds ``key_rank`` (0-based index within the key), ``key_total`` (rows of
@@ -27,6 +27,10 @@ def keyed_sequence(df: DataFrame, key_cols: list[str], seq_col: str = "seq",
     ``next_seq`` (``seq_col`` of the neighbouring rows of the same key, null at
     the ends) and, for each name ``c`` in ``carry_cols``, ``prev_c``: the value
     of ``c`` on the previous row of the key.
+
+    ``starts`` holds at most one row per key, with a column ``start``: rows of
+    the key that came before this input, which ``key_rank`` and ``key_total``
+    then include.
     """
     keyed = df.withColumn("_kblk", block_of(F.col(seq_col), block_rows))
     part = [*key_cols, "_kblk"]
@@ -34,7 +38,8 @@ def keyed_sequence(df: DataFrame, key_cols: list[str], seq_col: str = "seq",
     local = (keyed
              .withColumn("_rn", F.row_number().over(w) - 1)
              .withColumn("_prev_in", F.lag(seq_col).over(w))
-             .withColumn("_next_in", F.lead(seq_col).over(w)))
+             .withColumn("_next_in", F.lead(seq_col).over(w))
+             .withColumn("_n_in", F.count(F.lit(1)).over(Window.partitionBy(*part))))
     for c in carry_cols:
         local = local.withColumn(f"_prev_in_{c}", F.lag(c).over(w))
 
@@ -43,16 +48,27 @@ def keyed_sequence(df: DataFrame, key_cols: list[str], seq_col: str = "seq",
     aggs += [F.max_by(c, seq_col).alias(f"_blast_{c}") for c in carry_cols]
     summary = keyed.groupBy(*part).agg(*aggs)
     wb = Window.partitionBy(*key_cols).orderBy("_kblk")
+    whole_key = Window.partitionBy(*key_cols)
     earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
     carry = [F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_before"),
-             F.sum("_bn").over(Window.partitionBy(*key_cols)).alias("key_total"),
+             F.sum("_bn").over(whole_key).alias("_total"),
+             (F.count(F.lit(1)).over(whole_key) > 1).alias("_carries"),
              F.lag("_blast").over(wb).alias("_prev_blk"),
              F.lead("_bfirst").over(wb).alias("_next_blk")]
     carry += [F.lag(f"_blast_{c}").over(wb).alias(f"_prev_blk_{c}") for c in carry_cols]
     summary = summary.select(*part, *carry)
+    if starts is not None:
+        start = F.coalesce("_start", F.lit(0))
+        summary = (summary.join(starts.select(*key_cols, F.col("start").alias("_start")), key_cols, "left")
+                   .withColumn("_before", F.col("_before") + start)
+                   .withColumn("_total", F.col("_total") + start)
+                   .withColumn("_carries", F.col("_carries") | (start > 0)).drop("_start"))
+    # A key within one block carries nothing over, and most keys are such.
+    summary = summary.where("_carries").drop("_carries")
 
-    out = (local.join(summary, part)
-           .withColumn("key_rank", (F.col("_before") + F.col("_rn")).cast("bigint"))
+    out = (local.join(summary, part, "left")
+           .withColumn("key_rank", (F.coalesce("_before", F.lit(0)) + F.col("_rn")).cast("bigint"))
+           .withColumn("key_total", F.coalesce("_total", "_n_in"))
            .withColumn("prev_seq", F.coalesce("_prev_in", "_prev_blk"))
            .withColumn("next_seq", F.coalesce("_next_in", "_next_blk")))
     for c in carry_cols:
@@ -60,31 +76,11 @@ def keyed_sequence(df: DataFrame, key_cols: list[str], seq_col: str = "seq",
         out = out.withColumn(f"prev_{c}", F.when(F.col("_prev_in").isNotNull(),
                                                  F.col(f"_prev_in_{c}"))
                              .otherwise(F.col(f"_prev_blk_{c}")))
-    drop = ["_kblk", "_rn", "_prev_in", "_next_in", "_before", "_prev_blk", "_next_blk"]
+    drop = ["_kblk", "_rn", "_prev_in", "_next_in", "_n_in", "_before", "_total", "_prev_blk", "_next_blk"]
     drop += [f"_prev_in_{c}" for c in carry_cols] + [f"_prev_blk_{c}" for c in carry_cols]
     return out.drop(*drop)
 
 
-def keyed_running_max(df: DataFrame, key_cols: list[str], value_col: str, out_col: str,
-                      seq_col: str = "seq",
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``out_col``: greatest ``value_col`` over the key's rows up to this one.
-
-    Nulls are ignored.  Salted by ``seq`` block like :func:`keyed_sequence`.
-    """
-    keyed = df.withColumn("_kblk", block_of(F.col(seq_col), block_rows))
-    part = [*key_cols, "_kblk"]
-    w = Window.partitionBy(*part).orderBy(seq_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = keyed.withColumn("_run_in", F.max(value_col).over(w))
-    summary = keyed.groupBy(*part).agg(F.max(value_col).alias("_bmax"))
-    earlier = (Window.partitionBy(*key_cols).orderBy("_kblk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(*part, F.max("_bmax").over(earlier).alias("_carry"))
-    return (local.join(summary, part)
-            .withColumn(out_col, F.greatest("_run_in", "_carry"))
-            .drop("_kblk", "_run_in", "_carry"))
-
-
 def keyed_running_sum(df: DataFrame, key_cols: list[str], value_col: str, out_col: str,
                       seq_col: str = "seq",
                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

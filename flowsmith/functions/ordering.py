@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsmith.session import ensure_checkpoint_dir, shuffle_partitions
+from flowsmith.session import ensure_checkpoint_dir
 
 #: Positions per block for block-wise scans over dense positions.  A block is
 #: one window partition, so this bounds the rows one task sorts at once.
@@ -50,13 +50,13 @@ def number_rows(df: DataFrame, order_cols: list, pos_col: str = "seq",
 
     ``order_cols`` must identify a row uniquely (include tie-breakers).  With
     ``dedupe=True`` rows equal in all ``order_cols`` are collapsed first; this
-    happens inside the range exchange, so it costs no extra shuffle.
+    happens inside the range exchange, so it costs no extra shuffle.  Without
+    ``num_partitions``, adaptive execution fits the partitions to the data.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = num_partitions or shuffle_partitions(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     names = [c if isinstance(c, str) else None for c in order_cols]
-    ranged = df.repartitionByRange(parts, *_order_exprs(order_cols))
+    exprs = _order_exprs(order_cols)
+    ranged = df.repartitionByRange(num_partitions, *exprs) if num_partitions else df.repartitionByRange(*exprs)
     if dedupe:
         if any(n is None for n in names):
             raise ValueError("dedupe needs order columns given by name")

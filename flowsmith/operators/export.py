@@ -100,19 +100,15 @@ def _check_threshold(threshold: int | None) -> None:
 # Per-row facts
 
 
-def flow_updates(packets: DataFrame) -> DataFrame:
+def flow_updates(packets: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Each packet as a flow update with lifetime count and flow neighbours.
 
-    Returns ``seq, ts, KEY, packet_count, prev_seq, next_seq``.  When
-    ``packets`` has a ``count_base`` column (packets of the flow seen before
-    this input, for a stream continuing earlier micro-batches), lifetime
-    counts start from it.
+    Returns ``seq, ts, KEY, packet_count, prev_seq, next_seq``.  ``starts`` has
+    the packets of each flow seen before this input (``KEY, start``), for a
+    stream that continues earlier micro-batches.
     """
-    base = F.col("count_base") if "count_base" in packets.columns else F.lit(0)
-    ranked = keyed_sequence(packets.select(*FLOW_KEY, "seq", "ts", base.alias("_base")),
-                            FLOW_KEY)
-    return ranked.select("seq", "ts", *FLOW_KEY,
-                         (F.col("_base") + F.col("key_rank") + 1).alias("packet_count"),
+    ranked = keyed_sequence(packets.select(*FLOW_KEY, "seq", "ts"), FLOW_KEY, starts=starts)
+    return ranked.select("seq", "ts", *FLOW_KEY, (F.col("key_rank") + 1).alias("packet_count"),
                          "prev_seq", "next_seq")
 
 
@@ -250,30 +246,30 @@ def _lookahead(rows: DataFrame, threshold: int, block_rows: int, blocks: int) ->
 
     A row after a block's end can add a new flow to a window starting in the
     block only if its flow's previous row is at or before the block's end.
-    Rows are taken from the next block first and from further blocks only for
-    blocks that are still short, so the result has ``N`` rows per block or
-    every such row up to the end of the input.
+
+    Each round doubles the blocks looked at: the rows found for block ``b`` are
+    joined by those found for the block where they end.  Those hold ``N``
+    distinct flows, or all there are, and lose only flows that ``b`` already
+    has, so the first ``N`` of both are exact.
     """
-    spark = rows.sparkSession
-    size = F.lit(block_rows)
-    firsts = (rows.where(F.col("prev") < F.col("_blk") * size)
-              .select("seq", "prev", "nxt", "_blk"))
+    block_end = (F.col("_b") + 1) * F.lit(block_rows)
     keep = Window.partitionBy("_b").orderBy("seq")
-    look = spark.createDataFrame([], "_b long, seq long, prev long, nxt long")
-    waiting = spark.range(0, blocks - 1).select(F.col("id").alias("_b"))
-    depth = 1
-    while depth < blocks and not waiting.isEmpty():
-        cand = (firsts.withColumn("_b", F.col("_blk") - F.lit(depth))
-                .where(F.col("prev") < (F.col("_b") + 1) * size)
-                .join(waiting, "_b", "left_semi")
-                .select("_b", "seq", "prev", "nxt"))
-        look = (look.unionByName(cand).withColumn("_r", F.row_number().over(keep))
-                .where(F.col("_r") <= threshold).drop("_r")).checkpoint(eager=True)
-        full = (look.groupBy("_b").agg(F.count(F.lit(1)).alias("_k"))
-                .where(F.col("_k") >= threshold).select("_b"))
-        waiting = (waiting.join(full, "_b", "left_anti")
-                   .where(F.col("_b") + F.lit(depth) < F.lit(blocks - 1))).checkpoint(eager=True)
-        depth += 1
+
+    def first_rows(found: DataFrame) -> DataFrame:
+        return (found.where((F.col("_b") >= 0) & (F.col("prev") < block_end))
+                .withColumn("_r", F.row_number().over(keep))
+                .where(F.col("_r") <= threshold).drop("_r").checkpoint(eager=True))
+
+    look = first_rows(rows.select((F.col("_blk") - 1).alias("_b"), "seq", "prev", "nxt"))
+    span = 1
+    while span < blocks - 1:
+        unfinished = blocks - 1 - span
+        full = (look.where(F.col("_b") < unfinished).groupBy("_b").count()
+                .where(F.col("count") >= threshold).count())
+        if full == unfinished:
+            break
+        look = first_rows(look.unionByName(look.withColumn("_b", F.col("_b") - span)))
+        span *= 2
     return look
 
 
@@ -357,7 +353,7 @@ def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
 
 def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT,
                  threshold: int | None = DEFAULT_THRESHOLD, include_open: bool = False,
-                 block_rows: int | None = None) -> DataFrame:
+                 block_rows: int | None = None, starts: DataFrame | None = None) -> DataFrame:
     """Export flow updates under the idle-timeout and distinct-flow-threshold rules.
 
     ``packets`` needs ``seq`` (dense from 0, ``ts`` non-decreasing along it),
@@ -366,11 +362,12 @@ def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT
     ``reason`` ``timeout``, ``reach_N`` or (with ``include_open``) ``open``;
     ``export_seq`` is the packet at which the export happens.  ``block_rows``
     sets how many positions one task scans at once; by default it follows
-    the input size and the threshold, capped at about a million.
+    the input size and the threshold, capped at about a million.  ``starts``
+    is described at :func:`flow_updates`.
     """
     _check_threshold(threshold)
     ensure_checkpoint_dir(packets.sparkSession)
-    rows = flow_updates(packets)
+    rows = flow_updates(packets, starts)
     if timeout is not None:
         rows = rows.join(due_positions(packets, timeout), "seq")
     else:

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsmith.functions.parsing import FLOW_KEY
-from flowsmith.session import ship_package
-from flowsmith.session import ensure_checkpoint_dir
+from flowsmith.session import ensure_checkpoint_dir, ship_package
 
 #: Relative standard deviation requested from HyperLogLog++ for flow counts.
 #: 0.008 gives 2^15 registers (24 KB), about 0.6% standard error, so a 2%
@@ -53,22 +53,27 @@ _SUMMARY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FLOW_K
 
 
 def _misra_gries(k: int):
+    def cut(totals: pd.Series) -> pd.Series:
+        # Subtract the (k+1)-th largest count from every counter: k or fewer stay.
+        least = int(totals.nlargest(k + 1).iloc[-1])
+        return totals[totals > least] - least
+
     def summarise(batches):
-        # Exact counts of this task's rows, then the Misra-Gries cut to k
-        # counters: subtract the (k+1)-th largest count from every counter.
         totals, rows = None, 0
         for pdf in batches:
             if pdf.empty:
                 continue
             rows += len(pdf)
             part = pdf.groupby(FLOW_KEY, sort=False, dropna=False).size()
-            totals = part if totals is None else totals.add(part, fill_value=0)
-        if totals is None or totals.empty:
+            totals = part if totals is None or totals.empty else totals.add(part, fill_value=0).astype("int64")
+            # Every cut takes its value from more than k counters, so all cuts
+            # together take at most rows / (k + 1) from any one of them.
+            if len(totals) > 2 * k:
+                totals = cut(totals)
+        if totals is None:
             return
-        totals = totals.astype("int64")
         if len(totals) > k:
-            cut = int(totals.nlargest(k + 1).iloc[-1])
-            totals = totals[totals > cut] - cut
+            totals = cut(totals)
         out = totals.reset_index()
         out.columns = [*FLOW_KEY, "_c"]
         # One extra row with a null key carries this task's packet count.

@@ -16,13 +16,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-#: Session settings flowsmith relies on: UTC for every time conversion and
-#: adaptive execution for runtime re-planning and skew handling.
+#: Session settings flowsmith relies on: UTC for every time conversion,
+#: adaptive execution for runtime re-planning and skew handling, and removal of
+#: checkpoints that no table refers to any more.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -74,11 +76,6 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base.rstrip("/"), "flowsmith", purpose, uuid.uuid4().hex)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used for explicit repartitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 _SHIPPED_KEY = "flowsmith.package.shipped"
 
 

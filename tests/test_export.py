@@ -105,7 +105,7 @@ def test_random_inputs_match_plain_loop(spark, seed):
         flows_at.append((chr(65 + min(int(rng.paretovariate(1.2)) - 1, 25)), ms))
     packets = ingest.parse_packets(packets_from_flows(spark, flows_at)).checkpoint()
     for timeout_s, threshold, block_rows in [(10, 5, 37), (10, 3, 1 << 20), (None, 4, 23),
-                                             (10, None, 50), (30, 8, 64)]:
+                                             (10, None, 50), (30, 8, 64), (None, 12, 6)]:
         _compare_with_loop(spark, packets, timeout_s, threshold, block_rows)
 
 

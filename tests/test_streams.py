@@ -14,6 +14,7 @@ from flowsmith.plans import reports, streams
 from flowsmith.sources import tables
 from flowsmith.streaming import export_stream, jobs
 from flowsmith.streaming import sources as S
+from flowsmith.streaming.flow_state import FlowState
 
 @pytest.fixture(scope="module")
 def landed(spark):
@@ -123,6 +124,44 @@ def test_export_stream_matches_plain_loop_and_survives_restart(spark, landed, sc
     assert _as_tuples(resumed) == expected
 
 
+def test_export_stream_replays_a_batch_stopped_before_its_commit(spark, scratch, monkeypatch):
+    """The second micro-batch fails once, after its exports are written."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    first = [("a", 0), ("b", 1), ("a", 2), ("c", 3), ("a", 4)]
+    second = [("b", 5000), ("d", 5001), ("b", 5002), ("e", 5003), ("a", 20000)]
+    lines = packets_from_flows(spark, first + second)
+    lines.where(F.col("line_no") <= 5).write.parquet(os.path.join(landing, "1"))
+    export_stream.run_export_stream(spark, landing, out, timedelta(seconds=10), 4)
+    lines.where(F.col("line_no") > 5).write.parquet(os.path.join(landing, "2"))
+
+    def fail(self, changed, batch_id):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FlowState, "store", fail)
+        with pytest.raises(Exception, match="stopped for the test"):
+            export_stream.run_export_stream(spark, landing, out, timedelta(seconds=10), 4)
+    got = export_stream.run_export_stream(spark, landing, out, timedelta(seconds=10), 4)
+    plain = [(i, ms * 1000, (f"10.0.0.{ord(flow)}", "4000", "192.0.2.1", "443"))
+             for i, (flow, ms) in enumerate(first + second)]
+    expected = sorted((k, reason, c, s, e) for k, reason, c, _, s, e in export_loop(plain, 10_000_000, 4))
+    assert _as_tuples(got) == expected
+
+
+def test_flow_state_survives_full_copies_and_replay(spark, scratch):
+    """Flow ``a`` grows in every micro-batch; ``b`` is stored once and must stay."""
+    state = FlowState(scratch)
+    schema = "src_ip string, src_port string, dst_ip string, dst_port string, packet_count long"
+    for batch in range(6):
+        rows = [("a", "1", "x", "2", batch + 1)] + ([("b", "1", "x", "2", 7)] if batch == 0 else [])
+        for _ in range(2):
+            state.store(spark.createDataFrame(rows, schema), batch)
+    assert {r.src_ip: r.packet_count for r in state.before(spark, 6).collect()} == {"a": 6, "b": 7}
+    assert {r.src_ip: r.packet_count for r in state.before(spark, 3).collect()} == {"a": 3, "b": 7}
+    copies = spark.read.parquet(state.log).where("is_full").count()
+    assert 1 < copies < 6
+
+
 def test_threshold_only_stream(spark, landed, scratch):
     tables_dir, landing = landed
     got = export_stream.run_export_stream(spark, landing, scratch, None, 25)
