@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsmith.llm import exact_dedup, mixing, packing, quality, queries, simhash
-from flowsmith.llm.tables import kept_documents
+from flowsmith.llm.tables import free_name, kept_documents
 from flowsmith.session import scratch_dir
 
 
 def reject_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; labelled documents train the classifier."""
     model = quality.train_quality_model(docs, queries.table(spark, sf_dir, "labels"))
-    return quality.quality_verdicts(docs, model, "__verdict").filter(F.col("__verdict.kept")).select(*docs.columns)
+    verdict = free_name(docs, "verdict")
+    return quality.quality_verdicts(docs, model, verdict).filter(F.col(verdict)["kept"]).drop(verdict)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

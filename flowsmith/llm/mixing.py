@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsmith.llm.tables import WORD, small_side, stored
+from flowsmith.llm.tables import WORD, free_name, small_side, stored
 
 #: Passes over one source, at most.
 MAX_EPOCHS = 3
@@ -107,9 +107,10 @@ def mix_documents(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
     Rows that are equal in id and text are taken together.
     """
-    drawn = docs.withColumn("__draw", seeded_draw(seed))
+    draw, copy = free_name(docs, "draw"), free_name(docs, "copy")
+    drawn = docs.withColumn(draw, seeded_draw(seed))
     plan = small_side(plan.select(F.col("source").alias("__source"), "passes", "last_draw"))
-    times = F.col("passes") + (F.col("__draw") <= F.col("last_draw")).cast("int")
+    times = plan["passes"] + (drawn[draw] <= plan["last_draw"]).cast("int")
     return (drawn.join(plan, drawn["source"].eqNullSafe(plan["__source"]))
-            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times)))
-            .select(*[drawn[c] for c in docs.columns]))
+            .select(*[drawn[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), times)).alias(copy))
+            .drop(copy))

@@ -30,6 +30,14 @@ def text_key():
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` (doc_id, text_key, kept) keeps.
 
@@ -39,9 +47,10 @@ def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     rows = stored(rows.filter(~F.col("kept") | (F.col("n") > 1)))
     dropped = small_side(rows.filter(~F.col("kept")).select(
         F.col("doc_id").alias("__id"), F.col("text_key").alias("__text")))
-    out = docs.withColumn("__key", text_key())
-    out = out.join(dropped, out["doc_id"].eqNullSafe(dropped["__id"]) & (out["__key"] == dropped["__text"]),
+    key = free_name(docs, "key")
+    out = docs.withColumn(key, text_key())
+    out = out.join(dropped, out["doc_id"].eqNullSafe(dropped["__id"]) & (out[key] == dropped["__text"]),
                    "left_anti")
     if not rows.filter("kept").isEmpty():
-        out = out.dropDuplicates(["doc_id", "__key"])
-    return out.drop("__key")
+        out = out.dropDuplicates(["doc_id", key])
+    return out.drop(key)
