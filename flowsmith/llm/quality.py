@@ -1,9 +1,11 @@
 """Quality rules: countable text faults and a calibrated n-gram classifier.
 
 The classifier is a logistic regression over hashed word and character n-grams.
-It is trained on labelled rows, its scores are calibrated to probabilities on
-labelled rows held out from training, and documents are scored in Arrow batches
-against a fixed probability.
+It is trained on labelled rows.  Its scores are calibrated to probabilities on
+scores that each labelled row gets from a fit without it, with both classes
+weighted equally, so that a probability means the same however many labels there
+are and however rare bad ones are among them.  Documents are scored in Arrow
+batches against a fixed probability.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ BUCKETS = 1 << 18
 #: Labelled documents that the classifier is fitted on, at most; every document
 #: is scored whatever this bound is.
 TRAINING_ROWS = 2000
-#: Documents whose probability of good quality is lower are rejected.
-MIN_PROBABILITY = 0.02
+#: Fits that score the labelled rows for calibration, and the calibration's L2 penalty.
+FOLDS, PENALTY = 5, 1e-3
+#: Documents whose probability of good quality is lower are rejected, where good
+#: and bad are taken to be equally frequent.
+MIN_PROBABILITY = 0.2
 #: Fewest words, and largest percentage of words in repeated five-word windows.
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW_WORDS = 10, 20, 5
 
@@ -155,15 +160,33 @@ def _fit(rows: list[np.ndarray], values: list[np.ndarray], good: np.ndarray, ste
 
 
 def _calibrate(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and shift that turn scores into probabilities, by Newton steps on smoothed labels."""
-    target = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    x = np.stack([score / (np.std(score) + 1e-9), np.ones(len(score))], 1)
+    """Slope and shift that turn scores into probabilities, by Newton steps.
+
+    Each class weighs one half and the penalty is fixed, so the result doesn't
+    depend on the number of rows or on the share of bad ones.
+    """
+    share = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum())
+    center = (score[good].mean() + score[~good].mean()) / 2
+    spread = np.sqrt(share @ (score - center) ** 2) + 1e-9
+    x = np.stack([(score - center) / spread, np.ones(len(score))], 1)
     b = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ b, -50, 50)))
-        b -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2),
-                             x.T @ (p - target) + 1e-3 * b)
-    return float(b[0] / (np.std(score) + 1e-9)), float(b[1])
+        b -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + PENALTY * np.eye(2),
+                             x.T @ (share * (p - good)) + PENALTY * b)
+    return float(b[0] / spread), float(b[1] - b[0] * center / spread)
+
+
+def _out_of_fold_scores(rows: list[np.ndarray], values: list[np.ndarray], good: np.ndarray, folds: int,
+                        steps: int, strength: float) -> np.ndarray:
+    """Each row's score by a fit on the other folds; every fold holds its share of both classes."""
+    fold = np.where(good, np.cumsum(good), np.cumsum(~good)) % folds
+    score = np.zeros(len(good))
+    for k in range(folds):
+        rest, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+        weights, intercept = _fit([rows[i] for i in rest], [values[i] for i in rest], good[rest], steps, strength)
+        score[own] = [float(values[i] @ weights[rows[i]]) + intercept for i in own]
+    return score
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, steps: int = 120,
@@ -171,31 +194,36 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAI
     """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality 1 for good and 0 for bad).
 
     Rows with a null id or label are left out.  Beyond ``max_rows`` labels a
-    seeded sample by hash is used, so that only those texts leave their place.  A
-    fifth of the documents calibrates the probabilities and is not trained on.
-    Returns None when either class is missing.
+    seeded sample by hash is used, so that only those texts leave their place; up
+    to half of it are bad rows, however rare they are.  All sampled rows are
+    trained on and calibrate the probabilities.  Returns None when either class is
+    missing.
     """
     order = F.xxhash64("doc_id", "quality")
-    chosen = (labels.select("doc_id", "quality").dropna().orderBy(order, "doc_id", "quality").limit(max_rows))
+    known = labels.select("doc_id", "quality").dropna()
+    first = lambda rows, n: rows.orderBy(order, "doc_id", "quality").limit(n)
+    bad = first(known.filter("quality <= 0"), max_rows // 2)
+    chosen = bad.unionAll(first(known.filter("quality > 0"), max_rows - bad.count()))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = arrow_function(_sparse_rows, "struct<bucket:array<int>,value:array<float>>")
     table = sample.select((F.col("quality") > 0).alias("good"), features("text").alias("f"),
-                          (F.pmod(order, F.lit(5)) == 0).alias("held")).toArrow()
+                          order.alias("order")).toArrow().sort_by("order")
     good = np.asarray(table["good"]).astype(bool)
-    held = np.asarray(table["held"]).astype(bool)
-    both = lambda part: good[part].any() and (~good[part]).any()
-    if not len(good) or not both(~held):
+    if not good.any() or good.all():
         return None
     column = table["f"].combine_chunks()
     split = lambda name: np.split(np.asarray(column.field(name).values),
                                   np.asarray(column.field(name).offsets)[1:-1])
-    rows, values = split("bucket"), split("value")
-    pick = lambda parts, which: [parts[i] for i in np.flatnonzero(which)]
-    model = QualityModel(*_fit(pick(rows, ~held), pick(values, ~held), good[~held], steps, strength))
-    if both(held):
-        score = np.array([float(v @ model.weights[r]) for r, v in
-                          zip(pick(rows, held), pick(values, held), strict=True)]) + model.intercept
-        model.slope, model.shift = _calibrate(score, good[held])
+    return fit_quality_model(split("bucket"), split("value"), good, steps, strength)
+
+
+def fit_quality_model(rows: list[np.ndarray], values: list[np.ndarray], good: np.ndarray, steps: int,
+                      strength: float) -> QualityModel:
+    """A model fitted on all rows; uncalibrated if a class has a single row."""
+    model = QualityModel(*_fit(rows, values, good, steps, strength))
+    folds = int(min(FOLDS, good.sum(), (~good).sum()))
+    if folds > 1:
+        model.slope, model.shift = _calibrate(_out_of_fold_scores(rows, values, good, folds, steps, strength), good)
     return model
 
 
