@@ -3,8 +3,9 @@
 Everything is a column expression.  Besides the patterns, long runs of key
 characters are candidates; a window slides over each, its character counts are
 updated by the character that enters and the one that leaves, and a candidate
-whose Shannon entropy gets high enough for its character class is a secret
-unless an allow-list pattern matches it.
+whose Shannon entropy gets high enough for its character class is a secret.
+Harmless parts, such as dates, are cut out of a candidate first, so they don't
+hide a key that stands beside them.
 """
 
 from __future__ import annotations
@@ -26,12 +27,17 @@ WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Character classes with the bits per character that a window must reach.  A
 #: candidate belongs to the first class that matches it whole; runs of only
-#: letters or only digits belong to none.
+#: digits or only letters belong to none.
 CLASSES = [(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.8),
            (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.5)]
-#: Candidates that are no secrets: UUIDs, dates, placeholders, paths of words.
-ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^\d{4}-\d\d-\d\d",
-           r"(?i)example|sample|placeholder|dummy|x{6}|0{8}|1234567", r"^(/?[A-Za-z]+[/_=-])+[A-Za-z]*[0-9]{0,4}$"]
+#: Parts of candidates that are no secrets: UUIDs, dates, and runs of letters and
+#: digits that hold a placeholder.
+ALLOWED = (r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])"
+           r"|(?<![0-9])\d{4}-\d\d-\d\d(?![0-9])"
+           r"|(?<![0-9A-Za-z])[0-9A-Za-z]*?(?i:example|sample|placeholder|dummy|x{6}|0{8}|1234567)[0-9A-Za-z]*")
+#: What words and paths of words don't have: one or two small letters between
+#: capitals, a plus sign, and digits other than up to four at the end of a path.
+UNLIKE_WORDS = r"[A-Z][a-z]{1,2}[A-Z]|\+|[0-9][^0-9]|[0-9]{5}|^[^A-Za-z0-9]*[A-Za-z]*[0-9]+$"
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
@@ -79,14 +85,11 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def is_random(value: Column) -> Column:
-    """Whether a candidate reaches the entropy of its class and isn't on the allow-list."""
+    """Whether a candidate reaches the entropy of its class and doesn't look like words."""
     enough = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         enough = F.when(value.rlike(pattern), F.lit(bits)).otherwise(enough)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
-    return F.when(enough.isNull() | allowed, False).otherwise(peak_entropy(value) >= enough)
+    return F.when(enough.isNull() | ~value.rlike(UNLIKE_WORDS), False).otherwise(peak_entropy(value) >= enough)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -95,13 +98,39 @@ def pattern_spans(text: Column) -> Column:
                                    for rank, (kind, rule) in enumerate(KINDS.items())]))
 
 
+def runs_outside(start: Column, end: Column, cuts: Column) -> Column:
+    """Parts of a candidate in none of the sorted spans ``cuts`` and long enough for one window."""
+    none = F.array().cast(SPANS)
+
+    def run(a: Column, b: Column) -> Column:
+        span = F.struct(a.alias("start"), F.lit(len(KINDS)).alias("rank"), F.lit("entropy").alias("kind"), b.alias("end"))
+        return F.when(b - a >= WINDOW, F.array(span)).otherwise(none)
+
+    def step(done: Column, cut: Column) -> Column:
+        return F.struct(F.greatest(done["at"], cut["end"]).alias("at"),
+                        F.concat(done["runs"], run(done["at"], cut["start"])).alias("runs"))
+
+    inside = F.filter(cuts, lambda s: (s["start"] < end) & (start < s["end"]))
+    return F.aggregate(inside, F.struct(start.alias("at"), none.alias("runs")), step,
+                       lambda done: F.concat(done["runs"], run(done["at"], end)))
+
+
 def entropy_spans(text: Column, found: Column) -> Column:
-    """Candidates of high entropy that touch none of the spans already ``found``."""
+    """Runs of high entropy outside the spans already ``found`` and the allowed parts."""
     candidates = spans_of(text, "entropy", len(KINDS), CANDIDATE, 0, WINDOW)
     apart = lambda c: ~F.exists(found, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    read = F.transform(F.filter(candidates, apart), lambda c: F.struct(
-        c.alias("span"), F.substring(text, c["start"] + 1, c["end"] - c["start"]).alias("value")))
-    return F.transform(F.filter(read, lambda r: is_random(r["value"])), lambda r: r["span"])
+    value = lambda of, span: F.substring(of, span["start"] + 1, span["end"] - span["start"])
+    read = F.transform(F.filter(candidates, apart),
+                        lambda c: F.struct(c["start"].alias("start"), value(text, c).alias("value")))
+
+    def scored(c: Column) -> Column:
+        allowed = spans_of(c["value"], "allowed", 0, ALLOWED, 0, 1)
+        read = F.transform(runs_outside(F.lit(0), F.length(c["value"]), allowed), lambda s: F.struct(
+            s.withField("start", s["start"] + c["start"]).withField("end", s["end"] + c["start"]).alias("span"),
+            value(c["value"], s).alias("value")))
+        return F.transform(F.filter(read, lambda r: is_random(r["value"])), lambda r: r["span"])
+
+    return F.flatten(F.transform(read, scored))
 
 
 def span_text(spans: Column) -> Column:
