@@ -4,8 +4,8 @@ Everything is a column expression.  Besides the patterns, long runs of key
 characters are candidates; a window slides over each, its character counts are
 updated by the character that enters and the one that leaves, and a candidate
 whose Shannon entropy gets high enough for its character class is a secret.
-Harmless parts, such as dates, are cut out of a candidate first, so they don't
-hide a key that stands beside them.
+Named secrets and harmless parts, such as dates, are cut out of a candidate
+first, so they don't hide a key that stands beside them.
 """
 
 from __future__ import annotations
@@ -118,9 +118,8 @@ def runs_outside(start: Column, end: Column, cuts: Column) -> Column:
 def entropy_spans(text: Column, found: Column) -> Column:
     """Runs of high entropy outside the spans already ``found`` and the allowed parts."""
     candidates = spans_of(text, "entropy", len(KINDS), CANDIDATE, 0, WINDOW)
-    apart = lambda c: ~F.exists(found, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     value = lambda of, span: F.substring(of, span["start"] + 1, span["end"] - span["start"])
-    read = F.transform(F.filter(candidates, apart),
+    apart = F.transform(F.flatten(F.transform(candidates, lambda c: runs_outside(c["start"], c["end"], found))),
                         lambda c: F.struct(c["start"].alias("start"), value(text, c).alias("value")))
 
     def scored(c: Column) -> Column:
@@ -130,7 +129,7 @@ def entropy_spans(text: Column, found: Column) -> Column:
             value(c["value"], s).alias("value")))
         return F.transform(F.filter(read, lambda r: is_random(r["value"])), lambda r: r["span"])
 
-    return F.flatten(F.transform(read, scored))
+    return F.flatten(F.transform(apart, scored))
 
 
 def span_text(spans: Column) -> Column:
