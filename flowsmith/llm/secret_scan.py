@@ -27,9 +27,10 @@ WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Character classes with the bits per character that a window must reach.  A
 #: candidate belongs to the first class that matches it whole; runs of only
-#: digits or only letters belong to none.
+#: digits, or of letters of one case, belong to none.
 CLASSES = [(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.8),
-           (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.5)]
+           (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.5),
+           (r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z+/_=-]+$", 3.5)]
 #: Parts of candidates that are no secrets: UUIDs, dates, and runs of letters and
 #: digits that hold a placeholder.
 ALLOWED = (r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])"
