@@ -5,7 +5,9 @@ window and a template whose MinHash signatures agree in a band are
 compared: the window must hold at least 80% of the template's five-word
 shingles.  A band can only agree where the window holds the template's least
 shingle of that band, so signatures are computed for the windows around such
-shingles; all others can't be retrieved.  Everything is a column expression.
+shingles; all others can't be retrieved.  Licenses share much of their wording, so
+the same words count only for the template that they hold most of.  Everything is
+a column expression.
 """
 
 from __future__ import annotations
@@ -19,6 +21,17 @@ SHINGLE_WORDS, MIN_CONTAINMENT = 5, 0.8
 #: probability 1 - (1/3)**16, which is above 0.9999999.
 BANDS = 16
 
+_GNU = ("it under the terms of the GNU {} as published by the Free Software Foundation, either version {}, or (at your "
+        "option) any later version.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met")
+_BSD_CLAUSES = (": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+                "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+                "this list of conditions and the following disclaimer in the documentation and/or other materials "
+                "provided with the distribution. ")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+              "promote products derived from this software without specific prior written permission.")
+
 #: SPDX license names and notices under which texts are released.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -28,14 +41,24 @@ TEMPLATES = [
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License "
                    "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "it under the terms of the GNU General Public License as published by the Free Software "
-                         "Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-3.0-or-later", _GNU.format("General Public License", "3 of the License")),
+    ("GPL-2.0-or-later", _GNU.format("General Public License", "2 of the License")),
+    ("GPL-1.0-or-later", _GNU.format("General Public License", "1")),
+    ("LGPL-3.0-or-later", _GNU.format("Lesser General Public License", "3 of the License")),
+    ("LGPL-2.1-or-later", _GNU.format("Lesser General Public License", "2.1 of the License")),
+    ("LGPL-2.0-or-later", _GNU.format("Library General Public License", "2 of the License")),
+    ("AGPL-3.0-or-later", _GNU.format("Affero General Public License", "3 of the License")),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                      "License."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-2-Clause", _BSD + _BSD_CLAUSES),
+    ("BSD-3-Clause", _BSD + _BSD_CLAUSES + "3. " + _BSD_NAMES),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
@@ -99,10 +122,18 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     found = found.join(F.broadcast(known), "template").withColumn(
         "window", F.slice("shingles", F.col("start") + 1, F.size("wanted")))
     agrees = F.exists(F.zip_with(band_minima(F.col("window")), "signature", lambda a, b: a == b), lambda same: same)
-    held = F.size(F.array_intersect("wanted", "window")) / F.size(F.array_distinct("wanted"))
-    sure = found.filter(agrees).withColumn("containment", held).filter(F.col("containment") >= MIN_CONTAINMENT)
-    best = F.max(F.struct("containment", (-F.col("start")).alias("back"), F.size("wanted").alias("n"))).alias("best")
-    return sure.groupBy("doc_id", "row", "license").agg(best).select(
+    held = found.filter(agrees).withColumn("held", F.array_intersect("wanted", "window"))
+    sure = held.withColumn("containment", F.size("held") / F.size(F.array_distinct("wanted"))).filter(
+        F.col("containment") >= MIN_CONTAINMENT)
+    matches = sure.groupBy("doc_id", "row").agg(F.collect_list(F.struct(
+        "license", "containment", "start", F.size("wanted").alias("n"), "held")).alias("all"))
+    beaten = lambda a: F.exists("all", lambda b: (
+        (a["license"] != b["license"]) & (F.size(b["held"]) > F.size(a["held"])) & (a["start"] < b["start"] + b["n"])
+        & (b["start"] < a["start"] + a["n"]) & F.arrays_overlap(a["held"], b["held"])))
+    left = matches.select("doc_id", "row", F.explode(F.filter("all", lambda a: ~beaten(a))).alias("m")).select(
+        "doc_id", "row", "m.*")
+    best = F.max(F.struct("containment", (-F.col("start")).alias("back"), "n")).alias("best")
+    return left.groupBy("doc_id", "row", "license").agg(best).select(
         "doc_id", "license", F.col("best.containment").alias("containment"),
         (-F.col("best.back")).cast("long").alias("start_word"),
         (F.col("best.n") + SHINGLE_WORDS - 1).cast("long").alias("n_words"))
