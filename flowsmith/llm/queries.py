@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsmith.llm import (
     exact_dedup,
+    fill_in_middle,
     licenses,
     mixing,
     packing,
@@ -114,3 +115,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in the documents."""
     return licenses.license_notices(table(spark, tables_dir, "documents"))
+
+
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
