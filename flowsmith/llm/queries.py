@@ -20,6 +20,7 @@ from flowsmith.llm import (
     quality,
     secret_scan,
     simhash,
+    token_alignment,
     token_counts,
     warc,
 )
@@ -122,3 +123,9 @@ def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return token_alignment.align_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                           tokenizer_file("piece_bpe_32k.model"))
