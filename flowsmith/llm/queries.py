@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowsmith.llm import (
     exact_dedup,
     fill_in_middle,
+    jaccard_join,
     licenses,
     mixing,
     packing,
@@ -129,3 +130,8 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document."""
     return token_alignment.align_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
                                            tokenizer_file("piece_bpe_32k.model"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every document by links between nearly equal sets of four-word shingles."""
+    return jaccard_join.linked_documents(table(spark, tables_dir, "documents"))
