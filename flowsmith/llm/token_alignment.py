@@ -25,7 +25,7 @@ from flowsmith.llm.tables import BROADCAST_ROWS, stored
 from flowsmith.llm.texts import arrow_function, binary_array, segment_sums, space_cuts, text_slices
 
 #: Bytes of text whose distinct words are aligned together.
-ALIGN_BYTES = 4 << 20
+ALIGN_BYTES = 2 << 20
 #: A longer list of tokens is entered at several places at once.
 LANE_TOKENS = 1024
 
