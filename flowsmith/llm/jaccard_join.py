@@ -8,9 +8,9 @@ in an R-tree: the smaller of two counts, summed over the groups, bounds what two
 documents share, and whole boxes of points are passed over by it.  What is left
 is verified on the shingles themselves.
 
-Large families of copies don't lead to all pairs: first every document is compared
-with one of its block, and the tree only searches blocks whose documents aren't
-all connected yet.
+Blocks that share a document are searched together, so a pair is compared once.  The
+tree passes over what is already connected, so a large family of copies takes few
+comparisons and gives a link for each document, not for each pair.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ from flowsmith.session import ship_package
 SHINGLE_WORDS, SHARE = 4, 85
 #: Coordinates of a point, and children of a node of the tree.
 COORDINATES, FAN_OUT = 64, 16
-#: Documents of a block that are searched together, and rows of a search task.
-BLOCK_ROWS, TASK_ROWS = 8192, 50_000
+#: Sets of one large cluster that are dealt to a part; every two parts are searched together.
+PART_ROWS = 16_384
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -153,99 +153,103 @@ def set_points(text: Column, shingle_words: int) -> Column:
 
 
 class CountTree:
-    """R-trees over count vectors, one for each block, that are built and searched together.
+    """R-trees over count vectors, one for each cluster, that are built and searched together.
 
-    Points are sorted by block and size; every ``FAN_OUT`` neighbours of a block
-    have a common box, and so on up to one box per block.
+    Points are sorted by cluster and size (``order``); every ``FAN_OUT`` neighbours
+    of a cluster have a common box, and so on up to one box per cluster.
     """
 
-    def __init__(self, block: np.ndarray, group: np.ndarray, counts: np.ndarray):
-        self.order = np.lexsort((counts.sum(1), block))
-        counts, group, block = counts[self.order], group[self.order], block[self.order]
+    def __init__(self, cluster: np.ndarray, counts: np.ndarray):
+        self.order = np.lexsort((counts.sum(1), cluster))
+        counts, cluster = counts[self.order], cluster[self.order]
         sizes = counts.sum(1, dtype=np.int64)
-        # Per level: highest counts, least and greatest size, least and greatest group, and first children.
-        self.levels = [(counts, sizes, sizes, group, group, None)]
-        while (block[1:] == block[:-1]).any():
-            first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-            within = np.arange(len(block)) - np.repeat(first, np.diff(np.append(first, len(block))))
+        # Per level: highest counts, least and greatest size, and first children.
+        self.levels = [(counts, sizes, sizes, None)]
+        while (cluster[1:] == cluster[:-1]).any():
+            first = np.flatnonzero(np.append(True, cluster[1:] != cluster[:-1]))
+            within = np.arange(len(cluster)) - np.repeat(first, np.diff(np.append(first, len(cluster))))
             starts = np.flatnonzero(within % FAN_OUT == 0)
-            high, low_n, high_n, low_g, high_g, _ = self.levels[-1]
+            high, low_n, high_n, _ = self.levels[-1]
             self.levels.append((np.maximum.reduceat(high, starts), np.minimum.reduceat(low_n, starts),
-                                np.maximum.reduceat(high_n, starts), np.minimum.reduceat(low_g, starts),
-                                np.maximum.reduceat(high_g, starts), np.append(starts, len(block))))
-            block = block[starts]
+                                np.maximum.reduceat(high_n, starts), np.append(starts, len(cluster))))
+            cluster = cluster[starts]
         self.root = np.arange(len(sizes))
         for level in self.levels[1:]:
-            self.root = np.searchsorted(level[5], self.root, "right") - 1
+            self.root = np.searchsorted(level[3], self.root, "right") - 1
 
-    def pairs(self, share: int, step: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Points of one block and different groups whose bound allows a link."""
+    def pairs(self, labels: np.ndarray, share: int, step: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Points of one cluster with different labels whose bound allows a link.
+
+        The caller may merge labels between two results; what has one label then
+        is passed over.
+        """
         for start in range(0, len(self.root), 512):
+            boxes = [(labels, labels)]
+            for level in self.levels[1:]:
+                low, high = boxes[-1]
+                boxes.append((np.minimum.reduceat(low, level[3][:-1]), np.maximum.reduceat(high, level[3][:-1])))
             point = np.arange(start, min(start + 512, len(self.root)))
-            yield from self._descend(point, self.root[point], len(self.levels) - 1, share, step)
+            yield from self._descend(point, self.root[point], len(self.levels) - 1, boxes, share, step)
 
-    def _descend(self, point, node, level, share, step):
-        counts, sizes, _, group, *_ = self.levels[0]
-        high, low_n, high_n, low_g, high_g, children = self.levels[level]
+    def _descend(self, point, node, level, boxes, share, step):
+        counts, sizes, *_ = self.levels[0]
+        high, low_n, high_n, children = self.levels[level]
         for a in range(0, len(point), step):
             p, v = point[a:a + step], node[a:a + step]
-            n = sizes[p]
-            open_ = (high_n[v] * 100 >= share * n) & (low_n[v] * share <= 100 * n)
-            open_ &= (low_g[v] != group[p]) | (high_g[v] != group[p])
+            n, label = sizes[p], boxes[0][0][p]
+            possible = (high_n[v] * 100 >= share * n) & (low_n[v] * share <= 100 * n)
+            possible &= (boxes[level][0][v] != label) | (boxes[level][1][v] != label)
             if level == 0:
-                open_ &= p < v
-            p, v, n = p[open_], v[open_], n[open_]
+                possible &= p < v
+            p, v, n = p[possible], v[possible], n[possible]
             shared = np.minimum(counts[p], high[v]).sum(1, dtype=np.int64)
-            other = np.maximum(low_n[v], -(-n * share // 100))
-            open_ = shared * (100 + share) >= share * (n + other)
-            p, v = p[open_], v[open_]
+            possible = shared * (100 + share) >= share * (n + np.maximum(low_n[v], -(-n * share // 100)))
+            p, v = p[possible], v[possible]
             if level == 0:
-                yield self.order[p], self.order[v]
+                yield p, v
             elif len(p):
                 n_children = children[v + 1] - children[v]
                 below = np.repeat(children[v] - (np.cumsum(n_children) - n_children), n_children)
-                yield from self._descend(np.repeat(p, n_children), below + np.arange(len(below)), level - 1, share, step)
-
-
-def _tree_pairs(members: DataFrame, share: int) -> DataFrame:
-    """Pairs ``(a, b)`` of ``members`` (key, set_id, root, counts) that a link is possible for.
-
-    A block of many documents is dealt into parts, and every two parts are searched together.
-    """
-    ship_package(members.sparkSession)
-    sizes = stored(members.groupBy("key").count())
-    parts = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
-    dealt = members.join(small_side(sizes), "key").withColumn("parts", parts).withColumn(
-        "part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda s: (s != F.col("part")) | (F.col("parts") == 1))
-    cells = dealt.select("key", "set_id", "root", "counts", "part", F.explode(others).alias("other")).select(
-        F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "set_id", "root", "counts")
-    tasks = sizes.select(F.sum(F.col("count") * parts)).first()[0] // TASK_ROWS + 1
-
+                yield from self._descend(np.repeat(p, n_children), below + np.arange(len(below)), level - 1, boxes,
+                                         share, step)
+
+
+def spanning_links(ids: np.ndarray, clusters: np.ndarray, sets: list[np.ndarray], counts: np.ndarray,
+                   share: int) -> list[tuple[int, int]]:
+    """Links that connect all sets which links connect, fewer than there are sets."""
+    tree = CountTree(clusters, counts)
+    labels, links = np.arange(len(ids)), []
+    ids, sets = ids[tree.order], [sets[i] for i in tree.order]
+    for a, b in tree.pairs(labels, share):
+        for i, j in zip(a.tolist(), b.tolist(), strict=True):
+            if labels[i] != labels[j]:
+                x, y = sets[i], sets[j]
+                at = np.searchsorted(x, y)
+                shared = int((x[np.minimum(at, len(x) - 1)] == y).sum())
+                if shared * (100 + share) >= share * (len(x) + len(y)):
+                    links.append((int(ids[i]), int(ids[j])))
+                    labels[labels == labels[j]] = labels[i]
+    return links
+
+
+def _cluster_links(points: DataFrame, share: int) -> DataFrame:
+    """Links ``(a, b)`` within the cells of ``points`` (cell, p: set_id, shingles, counts)."""
     def search(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
+        ids, cells = np.asarray(rows["set_id"]), np.asarray(rows["cell"])
+        # A text that was repeated in the table is there as often.
+        _, once = np.unique(np.stack([ids, cells], 1), axis=0, return_index=True)
+        lists = rows["shingles"].combine_chunks()
+        bounds, values = np.asarray(lists.offsets), np.asarray(lists.values).view(np.uint64)
         counts = np.asarray(rows["counts"].combine_chunks().flatten()).reshape(-1, COORDINATES)
-        ids = np.asarray(rows["set_id"])
-        found = np.zeros((0, 2), np.int64)
-        for a, b in CountTree(np.asarray(rows["cell"]), np.asarray(rows["root"]), counts).pairs(share):
-            pairs = np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])], 1)
-            found = np.unique(np.concatenate([found, pairs]), axis=0) if len(pairs) else found
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
-
-    return cells.withColumn("task", F.pmod(F.xxhash64("cell"), F.lit(tasks))).groupBy("task").applyInArrow(
-        search, "a long, b long").distinct()
-
+        sets = [values[bounds[i]:bounds[i + 1]] for i in once.tolist()]
+        links = np.array(spanning_links(ids[once], cells[once], sets, counts[once], share), np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-def _verified(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets share enough: by the bound first, then exactly."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_shingles"),
-                                    F.col("counts").alias(f"{name}_counts"))
-    both = small_side(pairs).join(side("b"), "b").join(side("a"), "a")
-    total = F.size("a_shingles") + F.size("b_shingles")
-    enough = lambda shared: shared * (100 + share) >= total * share
-    bound = F.aggregate(F.zip_with("a_counts", "b_counts", lambda a, b: F.least(a, b)), F.lit(0), lambda done, n: done + n)
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return both.filter(F.when(enough(bound), enough(shared)).otherwise(False)).select("a", "b")
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    ship_package(points.sparkSession)
+    dealt = points.select("cell", "p.*").withColumn("task", F.pmod(F.xxhash64("cell"), F.lit(tasks)))
+    return dealt.groupBy("task").applyInArrow(search, "a long, b long")
 
 
 def linked_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, share: int = SHARE) -> DataFrame:
@@ -270,24 +274,21 @@ def linked_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, share:
     keyed = single.select("set_id", F.explode("keys").alias("key"))
     blocks = stored(keyed.groupBy("key").count().filter("count > 1").select("key"))
     members = stored(keyed.join(small_side(blocks), "key"))
-    ids = stored(members.select("set_id").distinct())
-    texts = small_side(stored(single.join(small_side(ids), "set_id").select(F.col("text_key").alias("wanted")).distinct()))
-    found = docs.select("text", text_key().alias("text_key")).join(texts, F.col("text_key") == F.col("wanted"), "left_semi")
-    found = found.select(set_points(F.col("text"), shingle_words).alias("p"))
-    sets = stored(found.select("p.*").dropDuplicates(["set_id"]))
     centres = members.groupBy("key").agg(F.min("set_id").alias("a"))
-    near = members.join(centres, "key").filter("a != set_id").select("a", F.col("set_id").alias("b")).distinct()
-    links = stored(_verified(stored(near), sets, share))
-    roots = connected_components(links)
-    placed = stored(members.join(roots, members["set_id"] == roots["node"], "left").select(
-        "key", "set_id", F.coalesce("root", "set_id").alias("root")))
-    apart = stored(placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-                   .filter("least != most").select("key"))
-    if not apart.isEmpty():
-        open_ = placed.join(small_side(apart), "key").join(sets.select("set_id", "counts"), "set_id")
-        more = stored(_verified(stored(_tree_pairs(stored(open_), share)), sets, share))
-        if not more.isEmpty():
-            roots = connected_components(links.unionByName(more))
+    clusters = connected_components(members.join(centres, "key").select("a", F.col("set_id").alias("b")))
+    parts = clusters.groupBy(F.col("root").alias("cluster")).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("part")) | (F.col("parts") == 1))
+    cells = F.transform(others, lambda other: F.xxhash64("root", F.least("part", other), F.greatest("part", other)))
+    dealt = clusters.join(parts, clusters["root"] == parts["cluster"]).withColumn("part", part).select(
+        "node", cells.alias("cells"))
+    wanted = small_side(stored(single.join(dealt, single["set_id"] == dealt["node"]).select(
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "cells")))
+    texts = docs.select("doc_id", "text", text_key().alias("text_key")).join(
+        wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    points = texts.select("cells", set_points(F.col("text"), shingle_words).alias("p")).select(
+        F.explode("cells").alias("cell"), "p")
+    roots = connected_components(_cluster_links(points, share))
     whole = heads.join(roots, heads["set_id"] == roots["node"], "left").select(
         "set_id", "first", F.coalesce("root", "set_id").alias("root"))
     least = whole.groupBy("root").agg(F.min("first").alias("head"))

@@ -68,8 +68,8 @@ def test_linked_sets_share_a_block():
 
 
 def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch):
-    # Small parts, so that blocks are split too.
-    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 8)
+    # Small parts, so that clusters are split too.
+    monkeypatch.setattr(jaccard_join, "PART_ROWS", 8)
     texts = [None, "", " \t\n", "one two", "One TWO", "one two three", *families(120, 2)]
     ids = [*range(len(texts)), None, None, 3, 3]
     texts += [texts[9], None, "one two", "one two"]
@@ -79,14 +79,15 @@ def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert linked_documents(docs.limit(0)).collect() == []
 
 
-def test_tree_finds_links_that_single_comparisons_miss():
+def test_tree_passes_over_nothing_that_may_be_linked():
     draw = np.random.default_rng(4)
     counts = draw.poisson(4, (300, jaccard_join.COORDINATES)).astype(np.int32)
     counts[150:] = counts[:150] + (draw.random((150, jaccard_join.COORDINATES)) < 0.1)
-    block, group = draw.integers(0, 3, 300), draw.integers(0, 40, 300)
-    found = {tuple(sorted(p)) for a, b in jaccard_join.CountTree(block, group, counts).pairs(85)
-             for p in zip(a.tolist(), b.tolist(), strict=True)}
+    cluster, label = draw.integers(0, 3, 300), draw.integers(0, 40, 300)
+    tree = jaccard_join.CountTree(cluster, counts)
+    found = {tuple(sorted(p)) for a, b in tree.pairs(label[tree.order], 85)
+             for p in zip(tree.order[a].tolist(), tree.order[b].tolist(), strict=True)}
     sizes = counts.sum(1)
-    wanted = {(i, j) for i in range(300) for j in range(i + 1, 300) if block[i] == block[j] and group[i] != group[j]
+    wanted = {(i, j) for i in range(300) for j in range(i + 1, 300) if cluster[i] == cluster[j] and label[i] != label[j]
               and np.minimum(counts[i], counts[j]).sum() * 185 >= 85 * (sizes[i] + sizes[j])}
     assert found == wanted and wanted
