@@ -21,8 +21,9 @@ computes in parallel:
   window, safe for a bulk flow).
 * ``due``: the first ``seq`` whose ``ts`` exceeds ``ts + T``.  Because ``seq``
   follows ``ts``, it equals the number of packets with ``ts <= ts + T``: the
-  packets and the deadlines are numbered together once and
-  ``due = position - seq``.
+  packets and the deadlines are numbered together once.  Only a flow that falls
+  silent for longer than ``T``, or for good, can expire, so only its last packet
+  before the silence has a deadline.
 * ``active(i)``: how many updates would be pending at ``i`` if nothing were
   flushed; row ``j`` counts on ``[j, min(next - 1, due)]``.  A prefix sum over
   dense positions.
@@ -100,34 +101,56 @@ def _check_threshold(threshold: int | None) -> None:
 # Per-row facts
 
 
-def flow_updates(packets: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+def flow_updates(packets: DataFrame, starts: DataFrame | None = None,
+                 set_cols: tuple[str, ...] = ()) -> DataFrame:
     """Each packet as a flow update with lifetime count and flow neighbours.
 
-    Returns ``seq, ts, KEY, packet_count, prev_seq, next_seq``.  ``starts`` has
-    the packets of each flow seen before this input (``KEY, start``), for a
-    stream that continues earlier micro-batches.
+    Returns ``seq, ts, KEY, packet_count, prev_seq, prev_ts, next_seq``.  ``starts``
+    has the packets of each flow seen before this input (``KEY, start``), for a
+    stream that continues earlier micro-batches.  ``set_cols`` tell several
+    pending sets apart (see :func:`export_flows_by`) and are returned too.
     """
-    ranked = keyed_sequence(packets.select(*FLOW_KEY, "seq", "ts"), FLOW_KEY, starts=starts)
-    return ranked.select("seq", "ts", *FLOW_KEY, (F.col("key_rank") + 1).alias("packet_count"),
-                         "prev_seq", "next_seq")
+    key = [*set_cols[:1], *FLOW_KEY]
+    ranked = keyed_sequence(packets.select(*set_cols, *FLOW_KEY, "seq", "ts"), key, carry_cols=("ts",), starts=starts)
+    return ranked.select(*set_cols, "seq", "ts", *FLOW_KEY, (F.col("key_rank") + 1).alias("packet_count"),
+                         "prev_seq", "prev_ts", "next_seq")
 
 
-def due_positions(packets: DataFrame, timeout: timedelta) -> DataFrame:
+def due_positions(updates: DataFrame, timeout: timedelta) -> DataFrame:
     """``seq, due``: the first packet whose ``ts`` is past ``ts + timeout``.
 
-    ``due`` is null when no such packet exists.
+    Only updates after which their flow is silent for longer than the timeout, or
+    for good, have a row; all others are replaced before they are due.  ``due``
+    may lie past the last packet.
     """
     t_us = _timeout_us(timeout)
-    times = packets.select(F.col("seq"), F.unix_micros("ts").alias("_us"))
-    base = times.select(F.col("_us").alias("_t"), F.lit(0).alias("_kind"),
-                        F.col("seq").alias("_id"))
-    probes = times.select((F.col("_us") + F.lit(t_us)).alias("_t"), F.lit(1).alias("_kind"),
-                          F.col("seq").alias("_id"))
-    numbered = number_rows(base.unionByName(probes), ["_t", "_kind", "_id"], pos_col="_pos")
-    n = packets.count()
-    due = F.col("_pos") - F.col("_id")
+    us = lambda c: F.unix_micros(c)
+    first = F.col("first_seq") if "first_seq" in updates.columns else F.lit(0).cast("bigint")
+    rows = updates.withColumn("_set", first)
+    silent = (rows.where(us("ts") - us("prev_ts") > F.lit(t_us))
+              .select("_set", F.col("prev_seq").alias("_id"), us("prev_ts").alias("_us"))
+              .unionByName(rows.where(F.col("next_seq").isNull())
+                           .select("_set", F.col("seq").alias("_id"), us("ts").alias("_us"))))
+    # Deadlines are in the order of their packets, so a deadline's rank is known beforehand.
+    probes = number_rows(silent, ["_id"], pos_col="_rank").select(
+        "_set", (F.col("_us") + F.lit(t_us)).alias("_t"), F.lit(1).alias("_kind"), "_id", "_rank")
+    base = rows.select("_set", us("ts").alias("_t"), F.lit(0).alias("_kind"), F.col("seq").alias("_id"),
+                       F.lit(None).cast("bigint").alias("_rank"))
+    numbered = number_rows(base.unionByName(probes), ["_set", "_t", "_kind", "_id"], pos_col="_pos")
     return numbered.where(F.col("_kind") == 1).select(
-        F.col("_id").alias("seq"), F.when(due < F.lit(n), due).alias("due"))
+        F.col("_id").alias("seq"), (F.col("_pos") - F.col("_rank")).alias("due"))
+
+
+def with_due(updates: DataFrame, timeout: timedelta | None) -> DataFrame:
+    """``updates`` with ``due``, null where the pending set ends first or the update can't expire."""
+    if timeout is None:
+        return updates.withColumn("due", F.lit(None).cast("bigint"))
+    if "last_seq" in updates.columns:
+        last = F.col("last_seq")
+    else:
+        last = F.lit(updates.count() - 1)
+    due = F.when(F.col("due") <= last, F.col("due"))
+    return updates.join(due_positions(updates, timeout), "seq", "left").withColumn("due", due)
 
 
 # ---------------------------------------------------------------------------
@@ -136,7 +159,7 @@ def due_positions(packets: DataFrame, timeout: timedelta) -> DataFrame:
 
 def _live_counts(rows: DataFrame, n: int, block_rows: int) -> DataFrame:
     """``_p, _active``: updates that would be pending at each position without flushes."""
-    last = F.lit(n - 1)
+    last = F.col("last_seq") if "last_seq" in rows.columns else F.lit(n - 1)
     end = F.least(F.coalesce(F.col("next_seq") - 1, last), F.coalesce(F.col("due"), last))
     starts = rows.select(F.col("seq").alias("_p"), F.lit(1).alias("_d"))
     stops = (rows.select((end + 1).alias("_p"), F.lit(-1).alias("_d"))
@@ -302,8 +325,12 @@ def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
                     block_rows: int) -> DataFrame:
     """``cut``: every position at which the pending set reaches ``threshold`` flows.
 
-    ``rows`` holds ``seq, prev_seq, next_seq`` and, with a timeout, ``due``.
+    ``rows`` holds ``seq, prev_seq, next_seq`` and ``due``; ``last_seq`` where
+    there are several pending sets, one after the other.
     """
+    several = "last_seq" in rows.columns
+    # An update leaves the set before its flow's next packet if it expires or the set ends.
+    use_live = has_timeout or several
     if n == 0:
         return rows.sparkSession.createDataFrame([], "cut long")
     ship_package(rows.sparkSession)
@@ -316,8 +343,8 @@ def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
         return none
     base = rows.select("seq", F.coalesce("prev_seq", F.lit(_NONE)).alias("prev"),
                        F.coalesce("next_seq", F.lit(_NONE)).alias("next"),
-                       *(["due", "next_seq"] if has_timeout else []))
-    if has_timeout:
+                       *(["due", "next_seq"] if use_live else []), *(["last_seq"] if several else []))
+    if use_live:
         active = _live_counts(base, n, block_rows).checkpoint(eager=True)
         # Every flush happens where N updates are live; if that never occurs, stop here.
         if active.where(F.col("_active") >= F.lit(threshold)).isEmpty():
@@ -334,7 +361,7 @@ def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
     ahead = look.select(F.col("_b").alias("_blk"), F.lit(True).alias("_look"), "seq", "prev",
                         F.lit(_NONE).cast("bigint").alias("next"), "nxt")
     starts = (own.unionByName(ahead).groupBy("_blk")
-              .applyInPandas(_next_starts(threshold, block_rows, has_timeout), _PASS_SCHEMA)
+              .applyInPandas(_next_starts(threshold, block_rows, use_live), _PASS_SCHEMA)
               .checkpoint(eager=True))
     if blocks == 1:
         entries = rows.sparkSession.createDataFrame([(0,)], "e long")
@@ -367,18 +394,43 @@ def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT
     """
     _check_threshold(threshold)
     ensure_checkpoint_dir(packets.sparkSession)
-    rows = flow_updates(packets, starts)
-    if timeout is not None:
-        rows = rows.join(due_positions(packets, timeout), "seq")
-    else:
-        rows = rows.withColumn("due", F.lit(None).cast("bigint"))
+    rows = with_due(flow_updates(packets, starts).checkpoint(eager=True), timeout)
     return export_updates(rows.checkpoint(eager=True), timeout is not None, threshold,
                           include_open, block_rows)
 
 
+def export_flows_by(packets: DataFrame, set_col: str, timeout: timedelta | None = DEFAULT_TIMEOUT,
+                    threshold: int | None = DEFAULT_THRESHOLD, include_open: bool = False,
+                    block_rows: int | None = None) -> DataFrame:
+    """:func:`export_flows` with one pending set per value of ``set_col``; nulls share one.
+
+    All sets are searched in one pass.  Their packets are numbered one set after
+    the other, and what is pending at the end of a set doesn't count in the next.
+    The window of a start may reach into later sets: it can only be full too
+    early there, and a flush also needs as many live updates.  A set of any size
+    is spread over blocks, like the whole log.  ``seq`` and ``export_seq`` are those
+    of ``packets``.
+    """
+    _check_threshold(threshold)
+    ensure_checkpoint_dir(packets.sparkSession)
+    placed = number_rows(packets.select(F.col(set_col).alias("_value"), *FLOW_KEY, "ts", F.col("seq").alias("_seq")),
+                         ["_value", "_seq"]).checkpoint(eager=True)
+    sets = placed.groupBy("_value").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    sets = sets.withColumnRenamed("_value", "_of").checkpoint(eager=True)
+    bounded = placed.join(sets, placed["_value"].eqNullSafe(sets["_of"]))
+    updates = flow_updates(bounded, set_cols=("first_seq", "last_seq")).checkpoint(eager=True)
+    rows = with_due(updates, timeout).checkpoint(eager=True)
+    found = export_updates(rows, timeout is not None, threshold, include_open, block_rows)
+    own = placed.select("seq", F.col("_value").alias(set_col), "_seq")
+    at = placed.select(F.col("seq").alias("export_seq"), F.col("_seq").alias("_export_seq"))
+    return (found.join(own, "seq").join(at, "export_seq", "left")
+            .select(set_col, *FLOW_KEY, "reason", "packet_count", "last_seen", F.col("_seq").alias("seq"),
+                    F.col("_export_seq").alias("export_seq")))
+
+
 def export_updates(rows: DataFrame, has_timeout: bool, threshold: int | None,
                    include_open: bool = False, block_rows: int | None = None) -> DataFrame:
-    """The export over prepared updates (``flow_updates`` joined with ``due``).
+    """The export over prepared updates (:func:`flow_updates` and :func:`with_due`).
 
     Lets several threshold settings share one set of updates.
     """
@@ -398,6 +450,8 @@ def export_updates(rows: DataFrame, has_timeout: bool, threshold: int | None,
                                                     F.col("cut").alias("_c")), "seq", "left")
         first_cut = suffix_min_by_position(marks, "seq", "_c", "cut", block_rows=block_rows)
         rows = rows.join(first_cut.select("seq", "cut"), "seq")
+        if "last_seq" in rows.columns:
+            rows = rows.withColumn("cut", F.when(F.col("cut") <= F.col("last_seq"), F.col("cut")))
     else:
         rows = rows.withColumn("cut", F.lit(None).cast("bigint"))
     return classify(rows, include_open)

@@ -139,3 +139,36 @@ def test_open_flows_match_open_exports(spark):
     exports = export.export_flows(packets, T10, None, include_open=True)
     opened = export.open_flows_at_end(exports).collect()
     assert [(r.src_ip, r.packet_count) for r in opened] == [("10.0.0.68", 1)]
+
+
+def _compare_sets_with_loop(packets, timeout_s, threshold, block_rows):
+    plain = {}
+    for r in packets.orderBy("seq").collect():
+        us = int(r.ts.timestamp() * 1_000_000)
+        plain.setdefault(r.probe, []).append((r.seq, us, (r.src_ip, r.src_port, r.dst_ip, r.dst_port)))
+    expected = [(repr(probe), k, reason, c, s, e) for probe, rows in plain.items()
+                for k, reason, c, _, s, e in export_loop(
+                    rows, None if timeout_s is None else timeout_s * 1_000_000, threshold, include_open=True)]
+    got = export.export_flows_by(packets, "probe", None if timeout_s is None else timedelta(seconds=timeout_s),
+                                 threshold, include_open=True, block_rows=block_rows).collect()
+    got = [(repr(r.probe), (r.src_ip, r.src_port, r.dst_ip, r.dst_port), r.reason, r.packet_count, r.seq, r.export_seq)
+           for r in got]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    return Counter(r[2] for r in got)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_pending_set_per_probe_matches_plain_loops(spark, seed):
+    rng = random.Random(seed)
+    flows_at, ms = [], 0
+    for _ in range(500):
+        ms += rng.choice([0, 0, 300, 1000, 4000, 10000, 10001])
+        flows_at.append((chr(65 + min(int(rng.paretovariate(1.1)) - 1, 25)), ms))
+    packets = ingest.parse_packets(packets_from_flows(spark, flows_at))
+    # Probes of very different size; one is null.
+    packets = packets.withColumn("probe", F.when(F.col("seq") % 11 < 7, 3).when(F.col("seq") % 11 < 10, 1)
+                                 .when(F.col("seq") < 250, 2)).checkpoint()
+    seen = Counter()
+    for timeout_s, threshold, block_rows in [(10, 4, 37), (30, 6, 64), (None, 4, 23), (10, None, 50), (None, 9, 1 << 20)]:
+        seen += _compare_sets_with_loop(packets, timeout_s, threshold, block_rows)
+    assert min(seen["reach_N"], seen["timeout"], seen["open"]) > 20
