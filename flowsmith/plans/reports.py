@@ -589,3 +589,20 @@ def flow_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from flowsmith.operators import anomaly
 
     return anomaly.flow_anomaly_scores(packets(spark, tables_dir))
+
+
+def flow_history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the flow history said of each packet's flow just before the packet."""
+    return history.flow_history_as_of(packets(spark, tables_dir, with_seq=True),
+                                      tables.read_flow_history(spark, tables_dir))
+
+
+FLOW_HISTORY_AS_OF_SQL = PACKETS_SQL + """
+, taken AS (
+  SELECT src_ip, src_port, dst_ip, dst_port, updated_at, max(packet_count) AS packet_count
+  FROM flow_history GROUP BY ALL)
+SELECT p.seq, h.packet_count AS known_packets, h.updated_at AS known_at
+FROM packets p ASOF LEFT JOIN taken h
+  ON p.src_ip = h.src_ip AND p.src_port = h.src_port AND p.dst_ip = h.dst_ip AND p.dst_port = h.dst_port
+     AND p.ts > h.updated_at
+"""
