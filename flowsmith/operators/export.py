@@ -380,7 +380,8 @@ def flush_positions(rows: DataFrame, n: int, threshold: int, has_timeout: bool,
 
 def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT,
                  threshold: int | None = DEFAULT_THRESHOLD, include_open: bool = False,
-                 block_rows: int | None = None, starts: DataFrame | None = None) -> DataFrame:
+                 block_rows: int | None = None, starts: DataFrame | None = None,
+                 by_clock: bool = False) -> DataFrame:
     """Export flow updates under the idle-timeout and distinct-flow-threshold rules.
 
     ``packets`` needs ``seq`` (dense from 0, ``ts`` non-decreasing along it),
@@ -391,12 +392,16 @@ def export_flows(packets: DataFrame, timeout: timedelta | None = DEFAULT_TIMEOUT
     sets how many positions one task scans at once; by default it follows
     the input size and the threshold, capped at about a million.  ``starts``
     is described at :func:`flow_updates`.
+
+    With ``by_clock`` an update leaves as soon as it is past its deadline, as if a
+    clock ran between the packets: the next packet finds it gone, so it doesn't
+    count towards the threshold any more.
     """
     _check_threshold(threshold)
     ensure_checkpoint_dir(packets.sparkSession)
     rows = with_due(flow_updates(packets, starts).checkpoint(eager=True), timeout)
     return export_updates(rows.checkpoint(eager=True), timeout is not None, threshold,
-                          include_open, block_rows)
+                          include_open, block_rows, by_clock)
 
 
 def export_flows_by(packets: DataFrame, set_col: str, timeout: timedelta | None = DEFAULT_TIMEOUT,
@@ -429,7 +434,8 @@ def export_flows_by(packets: DataFrame, set_col: str, timeout: timedelta | None
 
 
 def export_updates(rows: DataFrame, has_timeout: bool, threshold: int | None,
-                   include_open: bool = False, block_rows: int | None = None) -> DataFrame:
+                   include_open: bool = False, block_rows: int | None = None,
+                   by_clock: bool = False) -> DataFrame:
     """The export over prepared updates (:func:`flow_updates` and :func:`with_due`).
 
     Lets several threshold settings share one set of updates.
@@ -441,7 +447,9 @@ def export_updates(rows: DataFrame, has_timeout: bool, threshold: int | None,
         block_rows = block_rows_for(rows.sparkSession, n, 4 * int(threshold or 1))
     cuts = None
     if threshold is not None:
-        cuts = flush_positions(rows, n, int(threshold), has_timeout, block_rows)
+        # By the clock, an update isn't pending any more where its deadline is first passed.
+        live = rows.withColumn("due", F.col("due") - 1) if by_clock else rows
+        cuts = flush_positions(live, n, int(threshold), has_timeout, block_rows)
         cuts = cuts.checkpoint(eager=True)
         if cuts.isEmpty():
             cuts = None
@@ -454,16 +462,17 @@ def export_updates(rows: DataFrame, has_timeout: bool, threshold: int | None,
             rows = rows.withColumn("cut", F.when(F.col("cut") <= F.col("last_seq"), F.col("cut")))
     else:
         rows = rows.withColumn("cut", F.lit(None).cast("bigint"))
-    return classify(rows, include_open)
+    return classify(rows, include_open, by_clock)
 
 
-def classify(rows: DataFrame, include_open: bool = False) -> DataFrame:
+def classify(rows: DataFrame, include_open: bool = False, by_clock: bool = False) -> DataFrame:
     """Turn per-row ``next_seq``, ``due`` and ``cut`` into export rows."""
     inf = F.lit(np.iinfo(np.int64).max)
     nxt = F.coalesce("next_seq", inf)
     due = F.coalesce("due", inf)
     cut = F.coalesce("cut", inf)
-    reason = (F.when((due <= nxt) & (due < cut) & F.col("due").isNotNull(), F.lit(TIMEOUT))
+    first = due <= cut if by_clock else due < cut
+    reason = (F.when((due <= nxt) & first & F.col("due").isNotNull(), F.lit(TIMEOUT))
               .when((cut < nxt) & (cut <= due) & F.col("cut").isNotNull(), F.lit(REACH_N)))
     if include_open:
         reason = reason.when(F.col("next_seq").isNull() & F.col("due").isNull()

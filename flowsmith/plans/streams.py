@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsmith.operators import export
+from flowsmith.operators import export, ingest
 from flowsmith.session import scratch_dir
 from flowsmith.sources import tables
-from flowsmith.streaming import export_stream, jobs
+from flowsmith.streaming import export_service, export_stream, jobs
 from flowsmith.streaming import sources as S
 
 #: Deliveries in which a recorded day is replayed.
@@ -108,6 +108,33 @@ def flow_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                    export.DEFAULT_THRESHOLD)
 
 
+def flow_export_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports of a service that runs while a recorded day lands, until nothing is pending.
+
+    Its clock stands still while lines are still to land, since they were received
+    long ago; then it runs on, and the last flows leave without another packet.
+    """
+    base = scratch_dir(spark, "export-service")
+    landing, staged, out = (os.path.join(base, name) for name in ("landing", "staged", "out"))
+    lines = tables.read_packet_lines(spark, tables_dir)
+    hours = S.hours_of(lines) or [0]
+    step = -(-len(hours) // DELIVERIES)
+    now = [datetime.fromtimestamp(0, timezone.utc)]
+    service = None
+    for i in range(0, len(hours), step):
+        last = hours[min(i + step, len(hours)) - 1]
+        # The running service sees a delivery at once or not at all.
+        S.move_folder(spark, S.replay_by_hour(lines, staged, hours[i], last), os.path.join(landing, str(i)))
+        service = service or export_service.ExportService(spark, landing, out, {"processingTime": "1 second"},
+                                                          clock=lambda: now[0])
+        landed = ingest.parse_packets(lines.where(S.receive_hour() <= last), with_seq=False).count()
+        service.wait_until(lambda landed=landed: service.packets_done(spark) >= landed)
+    now[0] = datetime.now(timezone.utc) + timedelta(days=1)
+    service.wait_until(lambda: service.all_exported(spark))
+    service.stop()
+    return export_stream.read_exports(spark, out).drop("export_seq")
+
+
 def timeout_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Idle-timeout exports on the ingest clock."""
     exports = _export(spark, tables_dir, "timeout-stream", export.DEFAULT_TIMEOUT, None)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsmith.functions import parsing as P
+from flowsmith.plans.jobs import read_if_present
 from flowsmith.sources.tables import PACKET_LINES_SCHEMA
 
 #: Hour of receive time, in microseconds.
@@ -35,27 +36,38 @@ def unique_lines_path(out_dir: str) -> str:
     return os.path.join(out_dir, "unique_lines")
 
 
-def unique_line_stream(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Take up what has landed, then stream each line of ``landing_dir`` once.
+def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A stream of the lines as they land, repeats included."""
+    return spark.readStream.schema(PACKET_LINES_SCHEMA).parquet(os.path.join(landing_dir, "*", "*.parquet"))
+
+
+def keep_new_lines(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Store the lines of a micro-batch that no earlier one had, and return them.
 
-    Lines go to ``out_dir/unique_lines``, one folder per micro-batch and receive
-    hour; a replayed micro-batch overwrites its own folder.
+    Lines go to one folder per micro-batch and receive hour; a replayed
+    micro-batch overwrites its own folder.
     """
-    store = unique_lines_path(out_dir)
     key = ["capture_file", "line_no", "received_at"]
+    fresh = batch.dropDuplicates(key).withColumn("hour", receive_hour())
+    if batch_id:
+        hours = [r[0] for r in batch.select(receive_hour().alias("h")).distinct().collect()]
+        known = read_if_present(batch.sparkSession, store)
+        if known is not None:
+            known = known.where((F.col("batch") < batch_id) & F.col("hour").isin(hours)).select(*key)
+            fresh = fresh.join(known, key, "left_anti")
+    path = os.path.join(store, f"batch={batch_id}")
+    fresh.select(*PACKET_LINES_SCHEMA.names, "hour").write.mode("overwrite").partitionBy("hour").parquet(path)
+    return batch.sparkSession.read.schema(PACKET_LINES_SCHEMA).parquet(path)
+
+
+def unique_line_stream(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """Take up what has landed, then stream each line of ``landing_dir`` once."""
+    store = unique_lines_path(out_dir)
 
     def keep_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(key).withColumn("hour", receive_hour())
-        if batch_id:
-            hours = [r[0] for r in batch.select(receive_hour().alias("h")).distinct().collect()]
-            known = (batch.sparkSession.read.schema(PACKET_LINES_SCHEMA).parquet(store)
-                     .where((F.col("batch") < batch_id) & F.col("hour").isin(hours)).select(*key))
-            fresh = fresh.join(known, key, "left_anti")
-        (fresh.select(*PACKET_LINES_SCHEMA.names, "hour").write.mode("overwrite").partitionBy("hour")
-         .parquet(os.path.join(store, f"batch={batch_id}")))
+        keep_new_lines(batch, batch_id, store)
 
-    landed = spark.readStream.schema(PACKET_LINES_SCHEMA).parquet(os.path.join(landing_dir, "*", "*.parquet"))
-    run_available(landed.writeStream.foreachBatch(keep_new)
+    run_available(landed_lines(spark, landing_dir).writeStream.foreachBatch(keep_new)
                   .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "unique-lines")))
     return spark.readStream.schema(PACKET_LINES_SCHEMA).parquet(os.path.join(store, "*", "*", "*.parquet"))
 
@@ -73,8 +85,8 @@ def valid_packets(lines: DataFrame) -> DataFrame:
 
 
 def replay_by_hour(lines: DataFrame, landing_dir: str, first_hour: int | None = None,
-                   last_hour: int | None = None) -> None:
-    """Land the ``lines`` received in some hours as one delivery of many files.
+                   last_hour: int | None = None) -> str:
+    """Land the ``lines`` received in some hours as one delivery of many files, and return its folder.
 
     ``first_hour`` and ``last_hour`` are hour numbers since the epoch, inclusive.
     """
@@ -82,7 +94,18 @@ def replay_by_hour(lines: DataFrame, landing_dir: str, first_hour: int | None =
         lines = lines.where(receive_hour() >= first_hour)
     if last_hour is not None:
         lines = lines.where(receive_hour() <= last_hour)
-    lines.write.mode("overwrite").parquet(os.path.join(landing_dir, f"hours-{first_hour}-{last_hour}"))
+    folder = os.path.join(landing_dir, f"hours-{first_hour}-{last_hour}")
+    lines.write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder on the cluster's file system, in one step."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(target).getParent())
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def hours_of(lines: DataFrame) -> list[int]:
