@@ -273,7 +273,8 @@ def linked_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, share:
     single = filled.join(small_side(stored(copies.select("row"))), "row", "left_anti")
     keyed = single.select("set_id", F.explode("keys").alias("key"))
     blocks = stored(keyed.groupBy("key").count().filter("count > 1").select("key"))
-    members = stored(keyed.join(small_side(blocks), "key"))
+    # Blocks grow with the corpus, so both sides are shuffled, whatever the size.
+    members = stored(keyed.join(blocks.hint("shuffle_hash"), "key"))
     centres = members.groupBy("key").agg(F.min("set_id").alias("a"))
     clusters = connected_components(members.join(centres, "key").select("a", F.col("set_id").alias("b")))
     parts = clusters.groupBy(F.col("root").alias("cluster")).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
