@@ -18,7 +18,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsmith.operators import batches, catalog, flows, history, hosts, ingest, sketches, windows
+from flowsmith.operators import batches, catalog, flows, history, hosts, ingest, prefixes, sketches, windows
+from flowsmith.session import ensure_checkpoint_dir
 from flowsmith.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -606,3 +607,9 @@ FROM packets p ASOF LEFT JOIN taken h
   ON p.src_ip = h.src_ip AND p.src_port = h.src_port AND p.dst_ip = h.dst_ip AND p.dst_port = h.dst_port
      AND p.ts > h.updated_at
 """
+
+
+def heavy_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks that send at least 1% of all packets, not counting their own heavy parts."""
+    ensure_checkpoint_dir(spark)
+    return prefixes.heavy_prefixes(packets(spark, tables_dir))
