@@ -16,7 +16,8 @@ PROSE = "the river runs past the old mill and the children watch small boats dri
 TEXTS = [None, "", " \n\t", PROSE, PROSE, PROSE.upper(), PROSE + " today", "a short one", "\U0001f642 é 日本 " * 9,
          " ".join(f"w{i % 997}" for i in range(30000)), *(f"{PROSE} in the year {i} {i * 7}" for i in range(20))]
 PER_DOCUMENT = [queries.document_quality, queries.source_mix, queries.near_duplicate_documents,
-                queries.document_tokens, queries.duplicate_documents, queries.document_secrets]
+                queries.document_tokens, queries.duplicate_documents, queries.document_secrets,
+                queries.infill_documents, queries.aligned_tokenizers, queries.similar_documents]
 
 
 def write_tables(spark, folder, documents, labels, pages):
