@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsmith.llm.arrays import cut, once, running_sum, text_blocks
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Part kinds that become placeholders.
 ATTACHED = ("image", "audio", "document")
@@ -78,26 +80,21 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "parts"))).alias("turns"))
     pieces = whole.select("conv_id", _place_parts(F.col("turns")).alias("pieces"))
-    spans = "array<struct<start:int,end:int>>"
-    files = "array<struct<kind:string,ref:string,n_tokens:int,position:int>>"
-
-    def step(done: Column, p: Column) -> Column:
-        file = p["attachment"]
-        text = F.when(file.isNull(), p["text"]).otherwise(
-            F.concat(F.lit("<|"), p["text"], F.lit(":"), F.size(done["files"]).cast("string"), F.lit("|>")))
-        end = done["at"] + F.length(text)
-        span = F.array(F.struct(done["at"].alias("start"), end.alias("end")))
-        found = F.array(F.struct(file["kind"].alias("kind"), file["ref"].alias("ref"),
-                                 file["n_tokens"].alias("n_tokens"), done["at"].alias("position")))
-        return F.struct(end.alias("at"), F.concat(done["texts"], F.array(text)).alias("texts"),
-                        F.when(p["trained"], F.concat(done["loss"], span)).otherwise(done["loss"]).alias("loss"),
-                        F.when(file.isNotNull(), F.concat(done["files"], found)).otherwise(done["files"]).alias("files"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("texts"),
-                     F.array().cast(spans).alias("loss"), F.array().cast(files).alias("files"))
-    made = pieces.select("conv_id", F.aggregate("pieces", start, step).alias("made"))
-    return made.select("conv_id", F.array_join("made.texts", "").alias("formatted"), F.col("made.loss").alias("loss"),
-                       F.col("made.files").alias("attachments"))
+    counted = pieces.select("conv_id", "pieces", running_sum(F.transform(
+        "pieces", lambda p: p["attachment"].isNotNull().cast("int"))).alias("files"))
+    written = counted.select("conv_id", F.zip_with("pieces", "files", lambda p, n: p.withField(
+        "text", F.when(p["attachment"].isNull(), p["text"]).otherwise(F.concat(
+            F.lit("<|"), p["text"], F.lit(":"), (n - 1).cast("string"), F.lit("|>"))))).alias("pieces"))
+    measured = written.select("conv_id", "pieces", running_sum(F.transform(
+        "pieces", lambda p: F.length(p["text"]))).alias("ends"))
+    placed = measured.select("conv_id", F.zip_with("pieces", "ends", lambda p, end: p.withField("end", end).withField(
+        "start", end - F.length(p["text"]))).alias("pieces"))
+    return placed.select(
+        "conv_id", F.array_join("pieces.text", "").alias("formatted"),
+        F.transform(F.filter("pieces", lambda p: p["trained"]), lambda p: F.struct(
+            p["start"].alias("start"), p["end"].alias("end"))).alias("loss"),
+        F.transform(F.filter("pieces", lambda p: p["attachment"].isNotNull()), lambda p: p["attachment"].withField(
+            "position", p["start"])).alias("attachments"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -110,8 +107,8 @@ def read_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, loss: Column) -> Column:
     """All text under the loss mask, unescaped."""
-    return F.array_join(F.transform(loss, lambda s: unescaped(
-        F.substring(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    return F.array_join(once(text_blocks(formatted), lambda blocks: F.transform(
+        loss, lambda s: unescaped(cut(blocks, s["start"], s["end"])))), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ a column expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS, MIN_CONTAINMENT = 5, 0.8
@@ -37,7 +37,12 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Distributed under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Available under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under Apache License 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License "
                    "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -56,6 +61,22 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                      "License."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+                "to this work."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
     ("BSD-2-Clause", _BSD),
     ("BSD-2-Clause", _BSD + _BSD_CLAUSES),
     ("BSD-3-Clause", _BSD + _BSD_CLAUSES + "3. " + _BSD_NAMES),
@@ -103,6 +124,7 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     for row in known.collect():
         for least in set(row["signature"]):
             anchors.setdefault(least, []).append((row["template"], row["wanted"].index(least)))
+    sizes = {row["template"]: len(row["wanted"]) for row in known.collect()}
     place = lambda t, at: F.struct(F.lit(t).alias("template"), F.lit(at).alias("at"))
     lookup = F.create_map(*[x for least, places in anchors.items()
                             for x in (F.lit(least), F.array(*[place(*p) for p in places]))])
@@ -114,24 +136,32 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     read = read.filter(F.arrays_overlap("shingles", least_ones))
     hits = F.filter(F.transform("shingles", lambda h, i: F.struct(h.alias("h"), i.alias("i"))),
                     lambda x: F.array_contains(least_ones, x["h"]))
+    # A window is one number, start * templates + template, because distinct numbers are found by hashing.
     windows = F.array_distinct(F.flatten(F.transform(hits, lambda x: F.transform(
-        F.element_at(lookup, x["h"]), lambda a: F.struct(
-            a["template"].alias("template"), F.greatest(x["i"] - a["at"], F.lit(0)).alias("start"))))))
-    found = read.select("doc_id", "row", "shingles", F.explode(windows).alias("w")).select(
-        "doc_id", "row", "shingles", "w.*")
-    found = found.join(F.broadcast(known), "template").withColumn(
-        "window", F.slice("shingles", F.col("start") + 1, F.size("wanted")))
+        F.element_at(lookup, x["h"]), lambda a: F.greatest(x["i"] - a["at"], F.lit(0)).cast("long") * len(sizes)
+        + a["template"]))))
+    n_wanted = F.array(*[F.lit(sizes[t]) for t in range(len(sizes))])
+
+    def window(template: Column, start: Column) -> Column:
+        return F.struct(template.alias("template"), start.alias("start"),
+                        F.slice("shingles", start + 1, F.get(n_wanted, template)).alias("window"))
+
+    # Each window is cut out before the rows are multiplied, so that a row carries no more than its own.
+    cut_out = F.transform(windows, lambda w: window((w % len(sizes)).cast("int"), F.floor(w / len(sizes)).cast("int")))
+    found = read.select("doc_id", "row", F.explode(cut_out).alias("w")).select("doc_id", "row", "w.*")
+    found = found.join(F.broadcast(known), "template")
     agrees = F.exists(F.zip_with(band_minima(F.col("window")), "signature", lambda a, b: a == b), lambda same: same)
     held = found.filter(agrees).withColumn("held", F.array_intersect("wanted", "window"))
     sure = held.withColumn("containment", F.size("held") / F.size(F.array_distinct("wanted"))).filter(
         F.col("containment") >= MIN_CONTAINMENT)
-    matches = sure.groupBy("doc_id", "row").agg(F.collect_list(F.struct(
-        "license", "containment", "start", F.size("wanted").alias("n"), "held")).alias("all"))
-    beaten = lambda a: F.exists("all", lambda b: (
+    match = F.struct("license", "containment", "start", F.size("wanted").alias("n"), "held")
+    longest = max(sizes.values())
+    around = Window.partitionBy("doc_id", "row").orderBy("start").rangeBetween(-longest, longest)
+    near = sure.select("doc_id", "row", "start", match.alias("m")).withColumn("near", F.collect_list("m").over(around))
+    beaten = lambda a: F.exists("near", lambda b: (
         (a["license"] != b["license"]) & (F.size(b["held"]) > F.size(a["held"])) & (a["start"] < b["start"] + b["n"])
         & (b["start"] < a["start"] + a["n"]) & F.arrays_overlap(a["held"], b["held"])))
-    left = matches.select("doc_id", "row", F.explode(F.filter("all", lambda a: ~beaten(a))).alias("m")).select(
-        "doc_id", "row", "m.*")
+    left = near.filter(~beaten(F.col("m"))).select("doc_id", "row", "m.*")
     best = F.max(F.struct("containment", (-F.col("start")).alias("back"), "n")).alias("best")
     return left.groupBy("doc_id", "row", "license").agg(best).select(
         "doc_id", "license", F.col("best.containment").alias("containment"),

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowsmith.llm.arrays import BLOCK, cut, once, running, running_sum, text_blocks
+
 #: Pattern and smallest length of each kind; the length is that of group 2 for
 #: assignments, else of the whole match.
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8)
@@ -43,23 +45,57 @@ UNLIKE_WORDS = r"[A-Z][a-z]{1,2}[A-Z]|\+|[0-9][^0-9]|[0-9]{5}|^[^A-Za-z0-9]*[A-Z
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
-def spans_of(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches as code point spans, without those too short."""
+def matches_of(text: Column, pattern: str, group: int = 0) -> Column:
+    """Leftmost non-overlapping matches: start, end, match, value (that of ``group``) and gap.
+
+    The gap is the text since the match before.  A last element without a match
+    holds the text after all matches.
+    """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    width = lambda part: F.coalesce(F.length(part["match"]), F.lit(0))
+    return once(parts, lambda found: F.zip_with(
+        found, running_sum(F.transform(found, lambda p: F.length(p["gap"]) + width(p))),
+        lambda p, end: p.withField("start", end - width(p)).withField("end", end)))
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                                end.alias("end")))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(done["spans"], span))
-                        .otherwise(done["spans"]).alias("spans"))
 
-    none = F.array().cast(SPANS)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda d: d["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+def spans_of(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
+    """Code point spans of all matches, without those too short."""
+    found = F.filter(matches_of(text, pattern, group), lambda m: F.length(m["value"]) >= least)
+    return F.when(text.rlike(pattern), F.transform(found, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), m["end"].alias("end")))
+    ).otherwise(F.array().cast(SPANS))
+
+
+def window_blocks(value: Column, window: int) -> Column:
+    """Pieces of ``value`` that overlap so far that each window lies in one of them."""
+    return F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{BLOCK + window - 1}}})).{{1,{BLOCK}}}"), F.lit(1))
+
+
+def block_entropy(block: Column, window: int) -> Column:
+    """The highest entropy of any window of a short string, from counts updated by each character."""
+    weight = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+
+    def update(done: Column, code: Column, by: int) -> Column:
+        now = F.element_at(done["counts"], code + 1)
+        counts = F.concat(F.slice(done["counts"], F.lit(1), code), F.array(now + by),
+                          F.slice(done["counts"], code + 2, F.lit(128)))
+        return F.struct((done["at"] + F.lit(by > 0).cast("int")).alias("at"), counts.alias("counts"),
+                        (done["total"] + weight(now + by) - weight(now)).alias("total"), done["peak"].alias("peak"))
+
+    def peaks(codes: Column) -> Column:
+        def step(done: Column, code: Column) -> Column:
+            left = F.when(done["at"] >= window, once(done, lambda d: update(
+                d, F.get(codes, d["at"] - window), -1))).otherwise(done)
+            return once(once(left, lambda d: update(d, code, 1)), lambda d: d.withField("peak", F.when(
+                d["at"] >= window, F.greatest(d["peak"], math.log2(window) - d["total"] / window)).otherwise(d["peak"])))
+
+        start = F.struct(F.lit(0).alias("at"), F.array_repeat(F.lit(0), 128).alias("counts"),
+                         F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
+        return F.aggregate(codes, start, step, lambda d: d["peak"])
+
+    return once(F.transform(F.split(block, ""), F.ascii), peaks)
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -67,22 +103,7 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
 
     Values shorter than the window have none (0).  Characters must be ASCII.
     """
-    code = lambda i: F.ascii(F.substring(value, i, F.lit(1)))
-    change = lambda i, by: F.struct(code(i).alias("code"), by.alias("by"), (i >= window).alias("full"))
-    steps = F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), lambda i: F.array(
-        change(i - window, F.when(i > window, -1).otherwise(0)), change(i, F.lit(1)))))
-    weight = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
-
-    def step(done: Column, s: Column) -> Column:
-        now = F.element_at(done["counts"], s["code"] + 1)
-        total = done["total"] + weight(now + s["by"]) - weight(now)
-        counts = F.transform(done["counts"], lambda n, k: n + F.when(k == s["code"], s["by"]).otherwise(0))
-        bits = F.lit(math.log2(window)) - total / window
-        peak = F.when(s["full"] & (s["by"] == 1), F.greatest(done["peak"], bits)).otherwise(done["peak"])
-        return F.struct(counts.alias("counts"), total.alias("total"), peak.alias("peak"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
-    return F.aggregate(steps, start, step, lambda d: d["peak"])
+    return F.coalesce(F.array_max(F.transform(window_blocks(value, window), lambda b: block_entropy(b, window))), F.lit(0.0))
 
 
 def is_random(value: Column) -> Column:
@@ -90,7 +111,8 @@ def is_random(value: Column) -> Column:
     enough = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         enough = F.when(value.rlike(pattern), F.lit(bits)).otherwise(enough)
-    return F.when(enough.isNull() | ~value.rlike(UNLIKE_WORDS), False).otherwise(peak_entropy(value) >= enough)
+    return F.when(enough.isNull() | ~value.rlike(UNLIKE_WORDS), False).otherwise(
+        once(enough, lambda least: F.exists(window_blocks(value, WINDOW), lambda b: block_entropy(b, WINDOW) >= least)))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -99,38 +121,33 @@ def pattern_spans(text: Column) -> Column:
                                    for rank, (kind, rule) in enumerate(KINDS.items())]))
 
 
-def runs_outside(start: Column, end: Column, cuts: Column) -> Column:
-    """Parts of a candidate in none of the sorted spans ``cuts`` and long enough for one window."""
-    none = F.array().cast(SPANS)
+def texts_outside(text: Column, found: Column) -> Column:
+    """``start`` and ``text`` of the parts in none of the sorted spans ``found`` and long enough for one window."""
+    starts = F.concat(F.array(F.lit(0)), running(F.transform(found, lambda s: s["end"]), F.greatest))
+    ends = F.concat(F.transform(found, lambda s: s["start"]), F.array(F.length(text)))
+    gaps = F.filter(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"))),
+                    lambda g: g["end"] - g["start"] >= WINDOW)
+    part = lambda start, value: F.struct(start.alias("start"), value.alias("text"))
+    return F.when(F.size(found) == 0, F.array(part(F.lit(0), text))).otherwise(once(
+        text_blocks(text), lambda blocks: F.transform(gaps, lambda g: part(g["start"], cut(blocks, g["start"], g["end"])))))
 
-    def run(a: Column, b: Column) -> Column:
-        span = F.struct(a.alias("start"), F.lit(len(KINDS)).alias("rank"), F.lit("entropy").alias("kind"), b.alias("end"))
-        return F.when(b - a >= WINDOW, F.array(span)).otherwise(none)
 
-    def step(done: Column, cut: Column) -> Column:
-        return F.struct(F.greatest(done["at"], cut["end"]).alias("at"),
-                        F.concat(done["runs"], run(done["at"], cut["start"])).alias("runs"))
+def entropy_spans(text: Column, found: Column) -> Column:
+    """Runs of high entropy outside the spans already ``found`` and the allowed parts."""
+    none = F.array().cast(SPANS)
 
-    inside = F.filter(cuts, lambda s: (s["start"] < end) & (start < s["end"]))
-    return F.aggregate(inside, F.struct(start.alias("at"), none.alias("runs")), step,
-                       lambda done: F.concat(done["runs"], run(done["at"], end)))
+    def keys(value: Column, start: Column) -> Column:
+        apart = F.filter(matches_of(value, ALLOWED), lambda m: (F.length(m["gap"]) >= WINDOW) & is_random(m["gap"]))
+        return F.transform(apart, lambda m: F.struct(
+            (start + m["start"] - F.length(m["gap"])).alias("start"), F.lit(len(KINDS)).alias("rank"),
+            F.lit("entropy").alias("kind"), (start + m["start"]).alias("end")))
 
+    def scored(part: Column) -> Column:
+        candidates = F.filter(matches_of(part["text"], CANDIDATE), lambda m: m["match"].isNotNull())
+        return F.when(part["text"].rlike(CANDIDATE), F.flatten(F.transform(
+            candidates, lambda m: keys(m["match"], part["start"] + m["start"])))).otherwise(none)
 
-def entropy_spans(text: Column, found: Column) -> Column:
-    """Runs of high entropy outside the spans already ``found`` and the allowed parts."""
-    candidates = spans_of(text, "entropy", len(KINDS), CANDIDATE, 0, WINDOW)
-    value = lambda of, span: F.substring(of, span["start"] + 1, span["end"] - span["start"])
-    apart = F.transform(F.flatten(F.transform(candidates, lambda c: runs_outside(c["start"], c["end"], found))),
-                        lambda c: F.struct(c["start"].alias("start"), value(text, c).alias("value")))
-
-    def scored(c: Column) -> Column:
-        allowed = spans_of(c["value"], "allowed", 0, ALLOWED, 0, 1)
-        read = F.transform(runs_outside(F.lit(0), F.length(c["value"]), allowed), lambda s: F.struct(
-            s.withField("start", s["start"] + c["start"]).withField("end", s["end"] + c["start"]).alias("span"),
-            value(c["value"], s).alias("value")))
-        return F.transform(F.filter(read, lambda r: is_random(r["value"])), lambda r: r["span"])
-
-    return F.flatten(F.transform(apart, scored))
+    return F.flatten(F.transform(texts_outside(text, found), scored))
 
 
 def span_text(spans: Column) -> Column:
