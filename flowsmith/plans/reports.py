@@ -18,7 +18,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsmith.operators import batches, catalog, flows, history, hosts, ingest, prefixes, sketches, windows
+from flowsmith.operators import batches, beacons, catalog, flow_sample, flows, history, hosts, ingest, prefixes, sketches, windows
 from flowsmith.session import ensure_checkpoint_dir
 from flowsmith.sources import tables
 
@@ -613,3 +613,13 @@ def heavy_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Networks that send at least 1% of all packets, not counting their own heavy parts."""
     ensure_checkpoint_dir(spark)
     return prefixes.heavy_prefixes(packets(spark, tables_dir))
+
+
+def beacon_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows that send at a steady rhythm, with their period."""
+    return beacons.beacon_flows(packets(spark, tables_dir))
+
+
+def weighted_flow_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1,000 flows from which the traffic of any group of flows can be estimated."""
+    return flow_sample.weighted_flow_sample(flow_counts(spark, tables_dir))
