@@ -14,12 +14,14 @@ plain loop instead.
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsmith.operators import batches, beacons, catalog, flow_sample, flows, history, hosts, ingest, prefixes, sketches, windows
-from flowsmith.session import ensure_checkpoint_dir
+from flowsmith.operators import (batches, beacons, catalog, change_points, flow_sample, flows, history, hosts, importance,
+                                 ingest, patterns, prefixes, site_overlap, sketches, windows)
+from flowsmith.session import ensure_checkpoint_dir, scratch_dir
 from flowsmith.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -623,3 +625,28 @@ def beacon_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weighted_flow_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1,000 flows from which the traffic of any group of flows can be estimated."""
     return flow_sample.weighted_flow_sample(flow_counts(spark, tables_dir))
+
+
+def scan_then_connection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts that probe many destinations and soon afterwards hold a long exchange with one."""
+    return patterns.scan_then_connection(packets(spark, tables_dir, with_seq=True))
+
+
+def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each site's packets per minute shifted, and how many there were between shifts."""
+    return change_points.traffic_change_points(packets(spark, tables_dir), tables.read_capture_files(spark, tables_dir),
+                                               tables.read_sensors(spark, tables_dir))
+
+
+def host_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address with how much the rest of the network depends on it."""
+    return importance.host_importance(packets(spark, tables_dir))
+
+
+def site_address_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many addresses any two sites have in common or to themselves, over the whole log."""
+    located = catalog.located_packets(packets(spark, tables_dir), tables.read_capture_files(spark, tables_dir),
+                                      tables.read_sensors(spark, tables_dir))
+    path = os.path.join(scratch_dir(spark, "site-overlap"), "summaries")
+    site_overlap.write_address_summaries(located, path)
+    return site_overlap.site_address_overlap(spark, path)
