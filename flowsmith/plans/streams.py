@@ -90,6 +90,14 @@ def write_by_key_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                    lambda landing, out: jobs.run_write_by_key(spark, landing, out))[0]
 
 
+def live_sensor_logs(spark: SparkSession, tables_dir: str, key: str = "sensor_name") -> DataFrame:
+    """Packets appended to one growing log per sensor, or per value of another column, read back."""
+    capture_files, sensors = tables.read_capture_files(spark, tables_dir), tables.read_sensors(spark, tables_dir)
+    logs, _ = _replay(spark, tables_dir, "live-logs", lambda landing, out: jobs.run_live_logs(
+        spark, landing, out, capture_files, sensors, key))
+    return logs.select("sensor_name", "capture_file", "line_no")
+
+
 def window_records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 101 ingest-time window records, each written once."""
     _, out = _replay(spark, tables_dir, "window-records-stream",
@@ -246,3 +254,8 @@ SELECT src_ip, src_port, dst_ip, dst_port, 'timeout' AS reason, packet_count,
 FROM d
 WHERE due < (SELECT count(*) FROM arrivals) AND due <= coalesce(next_seq, 9223372036854775807)
 """
+
+LIVE_SENSOR_LOGS_SQL = ARRIVAL_PACKETS_SQL + """
+SELECT sensor_name, capture_file, line_no
+FROM arrivals LEFT JOIN capture_files USING (capture_file) LEFT JOIN sensors USING (sensor_id)
+"""

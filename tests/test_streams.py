@@ -215,3 +215,28 @@ def test_late_delivery_is_counted_once_and_short_input_is_closed(spark, scratch)
     assert packets.count() == 3
     jobs.run_window_records(spark, landing, os.path.join(scratch, "records"))
     assert jobs.close_window_records(spark, os.path.join(scratch, "records")).count() == 3
+
+
+def test_live_logs_keep_odd_values_apart_across_restarts(spark, scratch):
+    names = [None, "", "null", "a/b", "a b ", "a b", "A/B", "is-null", "100%=x"]
+    files = spark.createDataFrame([(f"f{i}", i) for i in range(len(names))], "capture_file string, sensor_id long")
+    sensors = spark.createDataFrame(list(enumerate(names)), "sensor_id long, sensor_name string").withColumn(
+        "site", F.lit("s"))
+    landing, line = os.path.join(scratch, "landing"), "TCP 10.0.0.1 1 10.0.0.2 2"
+    for step, delivery in enumerate((0, 1, 1)):
+        rows = [(f"f{i}", delivery, at(i), at(i), line) for i in range(len(names) + 1)] + [("f1", 9, at(0), at(0), "bad")]
+        lines_frame(spark, rows).write.parquet(os.path.join(landing, f"delivery-{step}"))
+        logs = {key: jobs.run_live_logs(spark, landing, os.path.join(scratch, key), files, sensors, key)
+                for key in ("sensor_name", "line_no")}
+    expected = sorted((name or "", name is None, f"f{i}", n) for i, name in enumerate([*names, None]) for n in (0, 1))
+    for log in logs.values():
+        got = [(r["sensor_name"] or "", r["sensor_name"] is None, r["capture_file"], r["line_no"]) for r in log.collect()]
+        assert sorted(got) == expected
+    folders = [f for f in os.listdir(os.path.join(scratch, "sensor_name", "logs")) if f.startswith("log=")]
+    assert len(folders) == len(names)
+
+
+def test_live_sensor_logs_hold_every_packet(spark):
+    tables_dir = data_dir("sf0.001")
+    got = streams.live_sensor_logs(spark, tables_dir).toPandas()
+    assert_same(got, _sql(tables_dir, streams.LIVE_SENSOR_LOGS_SQL))
