@@ -41,16 +41,20 @@ def free_name(df: DataFrame, name: str) -> str:
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` (doc_id, text_key, kept) keeps.
 
-    Of rows that are equal in id and text, one stays if any was kept.
+    Of rows that are equal in id and text, one stays if any was kept.  Only such rows
+    are shuffled with their text; all others stay where they are read.
     """
     rows = decisions.groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     rows = stored(rows.filter(~F.col("kept") | (F.col("n") > 1)))
-    dropped = small_side(rows.filter(~F.col("kept")).select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__text")))
     key = free_name(docs, "key")
     out = docs.withColumn(key, text_key())
-    out = out.join(dropped, out["doc_id"].eqNullSafe(dropped["__id"]) & (out[key] == dropped["__text"]),
-                   "left_anti")
-    if not rows.filter("kept").isEmpty():
-        out = out.dropDuplicates(["doc_id", key])
-    return out.drop(key)
+
+    def match(found: DataFrame, how: str) -> DataFrame:
+        found = small_side(found.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__text")))
+        return out.join(found, out["doc_id"].eqNullSafe(found["__id"]) & (out[key] == found["__text"]), how)
+
+    once = match(rows, "left_anti")
+    repeated = rows.filter("kept")
+    if not repeated.isEmpty():
+        once = once.unionByName(match(repeated, "left_semi").dropDuplicates(["doc_id", key]))
+    return once.drop(key)
