@@ -2,13 +2,18 @@
 
 Each document's distinct shingles are hashed into groups.  Two similar documents
 differ in few shingles, so of a few more groups at least one holds the same
-shingles in both; documents meet in blocks by the content of such groups.  A
-block's documents are points, by how many shingles fall into each of 64 groups,
+shingles in both; documents meet in blocks by the content of such groups.
+
+A phrase that many texts share puts them in one block, though they have little else
+in common.  So each set also has parity bits: every shingle flips one of them, and
+two sets differ in at least as many shingles as bits.  This passes over nearly all
+unrelated pairs of a block, before any text is sent.  What may be linked forms
+clusters.  A cluster's documents are points, by how many shingles fall into each of 64 groups,
 in an R-tree: the smaller of two counts, summed over the groups, bounds what two
 documents share, and whole boxes of points are passed over by it.  What is left
 is verified on the shingles themselves.
 
-Blocks that share a document are searched together, so a pair is compared once.  The
+Each cluster is searched as a whole, so a pair is compared once.  The
 tree passes over what is already connected, so a large family of copies takes few
 comparisons and gives a link for each document, not for each pair.
 """
@@ -35,6 +40,8 @@ SHINGLE_WORDS, SHARE = 4, 85
 COORDINATES, FAN_OUT = 64, 16
 #: Sets of one large cluster that are dealt to a part; every two parts are searched together.
 PART_ROWS = 16_384
+#: Most parity bits of a set, a power of two; they tell sets of up to three times as many shingles apart.
+PARITY_BITS = 4_096
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -116,10 +123,20 @@ def set_ids(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.array(_mixed((total + np.diff(first)).view(np.uint64)).view(np.int64))
 
 
+def parity_bits(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set, bits that every shingle flips one of: a power of two, at least its size up to the limit."""
+    sizes = np.diff(first)
+    widths = 1 << np.ceil(np.log2(np.clip(sizes, 64, PARITY_BITS))).astype(np.int64)
+    bounds = np.append(0, np.cumsum(widths))
+    at = np.repeat(bounds[:-1], sizes) + (hashes & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=bounds[-1]) & 1).astype(np.uint8)
+    return binary_array(np.packbits(odd, bitorder="little"), bounds // 8).cast(pa.binary())
+
+
 def set_marks(text: Column, shingle_words: int, share: int) -> Column:
-    """``struct<n, set_id, keys>``: size and 64-bit hash of a text's shingle set, and its blocks."""
+    """``struct<n, set_id, keys, bits>``: size and 64-bit hash of a text's shingle set, its blocks and parity bits."""
     def mark(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("keys", pa.list_(pa.int64()))])
+        kind = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("keys", pa.list_(pa.int64())), ("bits", pa.binary())])
         out = [pa.array([], kind)]
         for hashes, first in shingle_sets(texts, shingle_words):
             sizes = np.diff(first)
@@ -127,11 +144,49 @@ def set_marks(text: Column, shingle_words: int, share: int) -> Column:
             order = np.argsort(owners, kind="stable")
             bounds = np.searchsorted(owners[order], np.arange(len(sizes) + 1))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys[order].view(np.int64)))
-            out.append(pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), set_ids(hashes, first), lists],
-                                                  fields=list(kind)))
+            out.append(pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), set_ids(hashes, first), lists, parity_bits(hashes, first)], fields=list(kind)))
         return pa.concat_arrays(out)
 
-    return arrow_function(mark, "struct<n:long,set_id:long,keys:array<long>>")(text)
+    return arrow_function(mark, "struct<n:long,set_id:long,keys:array<long>,bits:binary>")(text)
+
+
+def possible_links(sizes: np.ndarray, bits: list[np.ndarray], share: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Pairs ``(i, others)`` that connect all sets of a block whose parity bits allow a link."""
+    width = min(map(len, bits))
+    # Halves laid over each other are the bits of half the width.
+    bits = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width)) for b in bits])
+    left, reached = np.arange(len(sizes)), []
+    while len(left):
+        if not reached:
+            reached, left = [int(left[0])], left[1:]
+        i = reached.pop()
+        differ = np.bitwise_count(bits[left] ^ bits[i]).sum(1, dtype=np.int64)
+        near = differ * (100 + share) <= (sizes[left] + sizes[i]) * (100 - share)
+        if near.any():
+            yield i, left[near]
+            reached += left[near].tolist()
+            left = left[~near]
+
+
+def _block_links(members: DataFrame, share: int) -> DataFrame:
+    """Pairs ``(a, b)`` that connect what may be linked within the blocks of ``members`` (key, set_id, n, bits)."""
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key").combine_chunks()
+        keys, ids, sizes = (np.asarray(rows[c]) for c in ("key", "set_id", "n"))
+        bits = [np.frombuffer(b.as_buffer(), np.uint64) for b in rows["bits"]]
+        bounds = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys)).tolist()
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for start, end in zip(bounds, bounds[1:]):
+            for i, others in possible_links(sizes[start:end], bits[start:end], share):
+                a.append(np.full(len(others), ids[start + i]))
+                b.append(ids[start + others])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    ship_package(members.sparkSession)
+    dealt = members.select("key", "set_id", "n", "bits", F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task"))
+    return dealt.groupBy("task").applyInArrow(search, "a long, b long")
 
 
 def set_points(text: Column, shingle_words: int) -> Column:
@@ -275,8 +330,12 @@ def linked_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, share:
     blocks = stored(keyed.groupBy("key").count().filter("count > 1").select("key"))
     # Blocks grow with the corpus, so both sides are shuffled, whatever the size.
     members = stored(keyed.join(blocks.hint("shuffle_hash"), "key"))
-    centres = members.groupBy("key").agg(F.min("set_id").alias("a"))
-    clusters = connected_components(members.join(centres, "key").select("a", F.col("set_id").alias("b")))
+    # Similar texts share many blocks; of blocks with the same sets, one is enough.
+    same = [F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y"), F.count("*").alias("c")]
+    chosen = members.groupBy("key").agg(*same).groupBy("x", "y", "c").agg(F.min("key").alias("key")).select("key")
+    met = members.join(chosen.hint("shuffle_hash"), "key").join(
+        single.select(F.col("set_id").alias("of"), F.col("n"), "bits").hint("shuffle_hash"), F.col("set_id") == F.col("of"))
+    clusters = connected_components(_block_links(met, share))
     parts = clusters.groupBy(F.col("root").alias("cluster")).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("part")) | (F.col("parts") == 1))

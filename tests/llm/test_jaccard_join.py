@@ -91,3 +91,35 @@ def test_tree_passes_over_nothing_that_may_be_linked():
     wanted = {(i, j) for i in range(300) for j in range(i + 1, 300) if cluster[i] == cluster[j] and label[i] != label[j]
               and np.minimum(counts[i], counts[j]).sum() * 185 >= 85 * (sizes[i] + sizes[j])}
     assert found == wanted and wanted
+
+
+def test_parity_bits_keep_every_link():
+    # Sets on both sides of a change of width, so that some are folded.
+    hashes, first = next(iter(shingle_sets(pa.array(families(200, 3)), 4)))
+    sets = [set(hashes[a:b].tolist()) for a, b in zip(first[:-1], first[1:], strict=True)]
+    bits = [np.frombuffer(b.as_buffer(), np.uint64) for b in jaccard_join.parity_bits(hashes, first)]
+    assert len({len(b) for b in bits}) > 1
+    root = list(range(len(sets)))
+    for i, others in jaccard_join.possible_links(np.diff(first), bits, 85):
+        for j in others.tolist():
+            old, new = root[j], root[i]
+            root = [new if r == old else r for r in root]
+    assert all(root[i] == root[j] for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if linked(x, y))
+
+
+def test_a_shared_passage_alone_sends_no_texts(spark, monkeypatch):
+    # Made-up texts of one passage each, then words of their own.
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"w{t}x{i}" for i in range(200)) for t in range(80)]
+    texts.append(texts[0] + " more")
+    sent, search = [], jaccard_join._cluster_links
+
+    def counted(points, share):
+        sent.append(points.count())
+        return search(points, share)
+
+    monkeypatch.setattr(jaccard_join, "_cluster_links", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in linked_documents(docs).collect()}
+    assert got == {i: i for i in range(80)} | {80: 0}
+    assert sent == [2]
