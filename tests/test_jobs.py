@@ -1,6 +1,7 @@
 """Jobs and sinks: what is written reads back the same, and reruns behave."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,28 @@ def test_null_and_empty_keys_have_outputs_of_their_own(spark, scratch):
     assert back == {0: None, 9: "", 2: "null", 3: " A", 4: "a"}
 
 
+def test_outputs_of_a_new_folder_can_be_replaced_by_key(spark, scratch):
+    # Made-up keys with characters that paths can't hold, and one with rows for several tasks.
+    schema = "k string, seq long"
+    keys = [None, "", "null", " A", "a/b:%=*?[^]", "\u00fc\u2028,\n\\", "hot"]
+    rows = [(k, i) for i, k in enumerate(keys)] + [("hot", i) for i in range(100, 30_000)]
+    written = files.add_by_key(spark.createDataFrame(rows, schema), scratch, "k", ["seq"]).checkpoint()
+    assert len([f for f in os.listdir(scratch) if f.startswith("_key=")]) == len(keys)
+    got = files.read_files(written, scratch, schema)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, spark.createDataFrame(rows, schema).collect()))
+    again = [(k, -1) for k in keys]
+    files.write_by_key(spark.createDataFrame(again, schema), scratch, "k")
+    assert {tuple(r) for r in files.read_by_key(spark, scratch, schema).collect()} == set(again)
+
+
+def test_a_new_output_per_key_starts_no_process(spark, scratch):
+    # Hadoop's local file system starts one to set each file's mode, which takes longer than writing it.
+    rows = spark.range(20_000).selectExpr("cast(id as string) k", "id as seq")
+    start = time.monotonic()
+    assert files.read_files(files.add_by_key(rows, scratch, "k", ["seq"]).checkpoint(), scratch, rows.schema).count() == 20_000
+    assert time.monotonic() - start < 60
+
+
 def test_split_by_any_column_can_be_rerun(spark, scratch):
     for _ in range(2):
         rows = jobs.split_log_by_site(spark, data_dir("sf0.001"), scratch, key="sensor_id")
