@@ -1,5 +1,6 @@
 """Flow export rules: hand-written cases and comparison with a plain loop."""
 
+import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from brute_force import export_loop
 from frames import data_dir, packets_from_flows
+from flowsmith import session
 from flowsmith.operators import export, ingest
 from flowsmith.plans import reports
 
@@ -172,3 +174,16 @@ def test_pending_set_per_probe_matches_plain_loops(spark, seed):
     for timeout_s, threshold, block_rows in [(10, 4, 37), (30, 6, 64), (None, 4, 23), (10, None, 50), (None, 9, 1 << 20)]:
         seen += _compare_sets_with_loop(packets, timeout_s, threshold, block_rows)
     assert min(seen["reach_N"], seen["timeout"], seen["open"]) > 20
+
+
+def test_steps_are_removed_when_their_block_ends(spark):
+    with session.passing_steps(spark):
+        outer = session.kept(spark.range(5))
+        with session.passing_steps(spark):
+            inner = session.kept(outer.selectExpr("id + 1 AS id"))
+            assert inner.count() == 5
+        assert not any(os.path.exists(f.removeprefix("file://")) for f in inner.inputFiles())
+        assert outer.count() == 5
+        folder = os.path.dirname(outer.inputFiles()[0].removeprefix("file://"))
+        assert os.path.exists(folder)
+    assert not os.path.exists(folder)
