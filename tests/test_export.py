@@ -187,3 +187,18 @@ def test_steps_are_removed_when_their_block_ends(spark):
         folder = os.path.dirname(outer.inputFiles()[0].removeprefix("file://"))
         assert os.path.exists(folder)
     assert not os.path.exists(folder)
+
+
+def test_one_task_never_searches_a_share_of_a_large_log(spark, monkeypatch):
+    searched, search = [], export.flush_positions
+
+    def noted(rows, n, threshold, has_timeout, block_rows):
+        searched.append(block_rows)
+        return search(rows, n, threshold, has_timeout, block_rows)
+
+    # As for a log of many million packets.
+    monkeypatch.setattr(export, "block_rows_for", lambda *_: 1 << 20)
+    monkeypatch.setattr(export, "flush_positions", noted)
+    packets = ingest.parse_packets(packets_from_flows(spark, [("A", 0), ("B", 1), ("A", 2)]))
+    assert export.threshold_export(packets, 2).count() == 2
+    assert searched == [1 << 18]
