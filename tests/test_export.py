@@ -202,3 +202,25 @@ def test_one_task_never_searches_a_share_of_a_large_log(spark, monkeypatch):
     packets = ingest.parse_packets(packets_from_flows(spark, [("A", 0), ("B", 1), ("A", 2)]))
     assert export.threshold_export(packets, 2).count() == 2
     assert searched == [1 << 18]
+
+
+@pytest.mark.parametrize("timeout_s", [1, 10, 60])
+def test_deadlines_are_found_across_blocks_of_packets(spark, monkeypatch, timeout_s):
+    monkeypatch.setattr(export, "DEADLINE_ROWS", 7)
+    rng = random.Random(timeout_s)
+    flows_at, ms = [], 0
+    for _ in range(200):
+        ms += rng.choice([0, 0, 300, 1000, 4000, 10000, 10001])
+        flows_at.append((rng.choice("ABCDEFGH"), ms))
+    packets = ingest.parse_packets(packets_from_flows(spark, flows_at))
+    packets = packets.withColumn("probe", F.when(F.col("seq") % 5 < 3, F.col("seq") % 2)).checkpoint()
+    updates = export.flow_updates(packets).checkpoint()
+    got = {r.seq: r.due for r in export.expiring_updates(updates, timedelta(seconds=timeout_s)).collect()}
+    expected = {}
+    for i, (flow, at) in enumerate(flows_at):
+        due = next((j for j, (_, t) in enumerate(flows_at) if t > at + timeout_s * 1000), None)
+        after = next((j for j in range(i + 1, len(flows_at)) if flows_at[j][0] == flow), None)
+        if after is None or due is not None and due <= after:
+            expected[i] = due
+    assert got == expected
+    assert _compare_sets_with_loop(packets, timeout_s, None, 50)["timeout"] > 0
