@@ -14,8 +14,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,34 +53,47 @@ def approx_flow_size_quantiles(counts: DataFrame,
 _SUMMARY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FLOW_KEY]
                                + [T.StructField("_c", T.LongType())])
 
+#: Packets that a task counts at once.
+_COUNTED_ROWS = 1 << 18
 
-def _misra_gries(k: int):
-    def cut(totals: pd.Series) -> pd.Series:
+
+def _misra_gries(k: int, counted_rows: int = _COUNTED_ROWS):
+    columns = [*FLOW_KEY, "_c"]
+
+    def cut(totals: pa.Table) -> pa.Table:
         # Subtract the (k+1)-th largest count from every counter: k or fewer stay.
-        least = int(totals.nlargest(k + 1).iloc[-1])
-        return totals[totals > least] - least
-
-    def summarise(batches):
-        totals, rows = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows += len(pdf)
-            part = pdf.groupby(FLOW_KEY, sort=False, dropna=False).size()
-            totals = part if totals is None or totals.empty else totals.add(part, fill_value=0).astype("int64")
-            # Every cut takes its value from more than k counters, so all cuts
-            # together take at most rows / (k + 1) from any one of them.
-            if len(totals) > 2 * k:
-                totals = cut(totals)
+        counts = totals["_c"].to_numpy()
+        least = int(np.partition(counts, len(counts) - k - 1)[len(counts) - k - 1])
+        return (totals.set_column(len(FLOW_KEY), "_c", pa.array(counts - least))
+                .filter(pa.array(counts > least)))
+
+    def add(totals: pa.Table | None, packets: list[pa.RecordBatch]) -> pa.Table:
+        counts = pa.Table.from_batches(packets).group_by(FLOW_KEY).aggregate([([], "count_all")])
+        counts = counts.select([*FLOW_KEY, "count_all"]).rename_columns(columns)
+        if totals is not None:
+            counts = pa.concat_tables([totals, counts]).group_by(FLOW_KEY).aggregate([("_c", "sum")])
+            counts = counts.select([*FLOW_KEY, "_c_sum"]).rename_columns(columns)
+        # Every cut takes its value from more than k counters, so all cuts
+        # together take at most rows / (k + 1) from any one of them.
+        return cut(counts) if counts.num_rows > 2 * k else counts
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, rows, waiting, n_waiting = None, 0, [], 0
+        for batch in batches:
+            waiting.append(batch)
+            n_waiting += batch.num_rows
+            rows += batch.num_rows
+            if n_waiting >= counted_rows:
+                totals, waiting, n_waiting = add(totals, waiting), [], 0
+        if n_waiting:
+            totals = add(totals, waiting)
         if totals is None:
             return
-        if len(totals) > k:
+        if totals.num_rows > k:
             totals = cut(totals)
-        out = totals.reset_index()
-        out.columns = [*FLOW_KEY, "_c"]
+        yield from totals.to_batches()
         # One extra row with a null key carries this task's packet count.
-        out.loc[len(out)] = [None] * len(FLOW_KEY) + [rows]
-        yield out
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.string())] * len(FLOW_KEY), pa.array([rows])], names=columns)
     return summarise
 
 
@@ -96,7 +111,7 @@ def approx_heavy_hitter_flows(packets: DataFrame, phi: float = 0.001,
     k = int(math.ceil(1.0 / eps))
     ship_package(packets.sparkSession)
     ensure_checkpoint_dir(packets.sparkSession)
-    summaries = packets.select(*FLOW_KEY).mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
+    summaries = packets.select(*FLOW_KEY).mapInArrow(_misra_gries(k), _SUMMARY_SCHEMA)
     merged = (summaries.groupBy(*FLOW_KEY).agg(F.sum("_c").alias("_c"))
               .checkpoint(eager=True))
     n = merged.where(F.col("src_ip").isNull()).agg(F.sum("_c")).first()[0] or 0

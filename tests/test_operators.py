@@ -3,12 +3,14 @@
 import random
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from frames import data_dir, at, lines_frame, packets_from_flows
 from flowsmith.functions.ordering import number_rows, prefix_sum_by_position, suffix_min_by_position
 from flowsmith.functions.keyed import keyed_sequence
+from flowsmith.functions.parsing import FLOW_KEY
 from flowsmith.operators import batches, flows, ingest, sketches, windows
 from flowsmith.plans import reports
 
@@ -168,3 +170,15 @@ def test_anomaly_scores_flag_a_port_scan(spark):
     packets = ingest.parse_packets(lines_frame(spark, rows), with_seq=False)
     flagged = anomaly.flow_anomaly_scores(packets).where("flagged").collect()
     assert [(r.src_ip, r.dst_ports) for r in flagged] == [("10.9.9.9", 300)]
+
+
+def test_a_task_counts_heavy_hitters_in_several_steps():
+    k, flows = 20, [i % 3 if i % 2 else i for i in range(5000)]
+    batches = [pa.RecordBatch.from_pylist([dict.fromkeys(FLOW_KEY, str(f)) for f in flows[i:i + 50]])
+               for i in range(0, len(flows), 50)]
+    *counters, packets = [r for b in sketches._misra_gries(k, counted_rows=120)(iter(batches)) for r in b.to_pylist()]
+    assert packets == dict.fromkeys(FLOW_KEY) | {"_c": 5000} and len(counters) <= k
+    found = {c["src_ip"]: c["_c"] for c in counters}
+    for flow in "012":
+        true = flows.count(int(flow))
+        assert true - 5000 / (k + 1) <= found[flow] <= true
