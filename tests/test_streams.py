@@ -236,6 +236,17 @@ def test_live_logs_keep_odd_values_apart_across_restarts(spark, scratch):
     assert len(folders) == len(names)
 
 
+def test_live_logs_are_smaller_than_their_packets(spark, scratch):
+    files = spark.createDataFrame([("f", 1)], "capture_file string, sensor_id long")
+    sensors = spark.createDataFrame([(1, "a", "s")], "sensor_id long, sensor_name string, site string")
+    rows = [("f", i, at(i), at(i), f"TCP 10.0.0.1 {i} 10.0.0.2 2") for i in range(2000)]
+    lines_frame(spark, rows).coalesce(1).write.parquet(os.path.join(scratch, "landing", "delivery"))
+    assert jobs.run_live_logs(spark, os.path.join(scratch, "landing"), scratch, files, sensors).count() == len(rows)
+    folder = os.path.join(scratch, "logs", "log=is-a")
+    stored = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder))
+    assert stored < sum(len(r[4]) for r in rows)
+
+
 def test_live_sensor_logs_hold_every_packet(spark):
     tables_dir = data_dir("sf0.001")
     got = streams.live_sensor_logs(spark, tables_dir).toPandas()
