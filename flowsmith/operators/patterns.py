@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsmith.functions.keyed import keyed_sequence
-from flowsmith.session import scratch_dir, ship_package
+from flowsmith.session import kept, scratch_dir, ship_package
 
 #: Packets of one host that one task follows in a row.
 PART_ROWS = 1 << 19
@@ -111,9 +111,9 @@ def _candidates(packets: DataFrame, rule: ScanRule, part_rows: int) -> DataFrame
         F.count("*").alias("destinations"), F.max("count").alias("most"))
     hosts = reach.filter((F.col("destinations") >= rule.destinations) & (F.col("most") >= rule.packets))
     rows = packets.select("seq", F.unix_micros("ts").alias("us"), *_DESTINATION).join(hosts, "src_ip", "left_semi")
-    rows = keyed_sequence(rows, ["src_ip"]).select(
-        "seq", "us", *_DESTINATION, F.floor(F.col("key_rank") / part_rows).alias("part"))
-    rows = keyed_sequence(rows, _DESTINATION).select("seq", "us", *_DESTINATION, "part", "key_rank")
+    rows = kept(keyed_sequence(kept(rows), ["src_ip"]).select(
+        "seq", "us", *_DESTINATION, F.floor(F.col("key_rank") / part_rows).alias("part")))
+    rows = kept(keyed_sequence(rows, _DESTINATION).select("seq", "us", *_DESTINATION, "part", "key_rank"))
     earlier = rows.select(*_DESTINATION, (F.col("key_rank") + rule.packets - 1).alias("key_rank"),
                           F.col("seq").alias("back"))
     return rows.join(earlier, [*_DESTINATION, "key_rank"], "left")

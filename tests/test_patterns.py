@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from flowsmith.operators.patterns import ScanRule, scan_then_connection
+from flowsmith.operators.patterns import ScanRule, _candidates, scan_then_connection
 from flowsmith.plans import reports
 from frames import data_dir
 
@@ -53,3 +53,12 @@ def test_patterns_of_the_log_equal_a_plain_loop(spark):
     rows = packets.orderBy("seq").select("seq", "src_ip", "dst_ip", "dst_port", F.unix_micros("ts") / 1e6).collect()
     got = reports.scan_then_connection(spark, tables_dir).collect()
     assert sorted(map(tuple, got)) == plain_patterns(list(map(tuple, rows)), ScanRule())
+
+
+def test_packets_are_put_in_order_once(spark):
+    packets = spark.createDataFrame([(i, "a", f"b{i % 3}", "1", i) for i in range(30)],
+                                    "seq long, src_ip string, dst_ip string, dst_port string, at long")
+    rows = _candidates(packets.withColumn("ts", F.timestamp_seconds("at")), ScanRule(3, packets=5), 10)
+    assert rows.count() == 30
+    # Both sides of the last join read stored rows.
+    assert "Window" not in rows._jdf.queryExecution().optimizedPlan().toString()
