@@ -1,9 +1,17 @@
 """Steps over whole logs that must not sort or exchange the packets more than needed."""
 
+import os
+
 from frames import at, lines_frame
 from flowsmith.functions.ordering import number_rows, one_per_key
 from flowsmith.functions.parsing import is_valid_line, packet_fields
 from flowsmith.operators import ingest
+from flowsmith.session import session_settings
+from flowsmith.sources import tables
+
+#: Spark then broadcasts only where the code asks for it.
+BY_REQUEST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -36,3 +44,10 @@ def test_numbering_reads_the_lines_without_storing_them_first(spark, monkeypatch
     lines = lines_frame(spark, [("f", 1, at(1), at(1), "TCP a 1 b 2"), ("f", 1, at(1), at(1), "TCP a 1 b 2")])
     assert ingest.parse_packets(lines).count() == 1
     assert len(stored) == 1
+
+
+def test_text_logs_are_numbered_without_an_exchange_of_their_lines(spark, scratch):
+    with open(os.path.join(scratch, "a.log"), "w") as out:
+        out.write("TCP a 1 b 2\nTCP a 1 b 3\n")
+    with session_settings(spark, BY_REQUEST):
+        assert "SortMergeJoin" not in _plan(tables.read_text_log(spark, scratch))
