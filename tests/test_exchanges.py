@@ -5,7 +5,7 @@ import os
 from frames import at, lines_frame
 from flowsmith.functions.ordering import number_rows, one_per_key
 from flowsmith.functions.parsing import is_valid_line, packet_fields
-from flowsmith.operators import ingest
+from flowsmith.operators import export, ingest
 from flowsmith.session import session_settings
 from flowsmith.sources import tables
 
@@ -51,3 +51,12 @@ def test_text_logs_are_numbered_without_an_exchange_of_their_lines(spark, scratc
         out.write("TCP a 1 b 2\nTCP a 1 b 3\n")
     with session_settings(spark, BY_REQUEST):
         assert "SortMergeJoin" not in _plan(tables.read_text_log(spark, scratch))
+
+
+def test_packets_find_their_pending_set_without_an_exchange(spark):
+    placed = spark.createDataFrame([(None, 0), (None, 1), (7, 2), (7, 3), (7, 4)], "_value long, seq long")
+    with session_settings(spark, BY_REQUEST):
+        bounded = export.with_set_bounds(placed)
+        assert "SortMergeJoin" not in _plan(bounded)
+        assert {(r.seq, r.first_seq, r.last_seq) for r in bounded.collect()} == {
+            (0, 0, 1), (1, 0, 1), (2, 2, 4), (3, 2, 4), (4, 2, 4)}
