@@ -60,3 +60,9 @@ def test_packets_find_their_pending_set_without_an_exchange(spark):
         assert "SortMergeJoin" not in _plan(bounded)
         assert {(r.seq, r.first_seq, r.last_seq) for r in bounded.collect()} == {
             (0, 0, 1), (1, 0, 1), (2, 2, 4), (3, 2, 4), (4, 2, 4)}
+
+
+def test_only_entries_that_a_block_leads_to_are_chained(spark):
+    jump = spark.createDataFrame([(e, 130) for e in range(60)] + [(e, 260 if e < 150 else 270) for e in range(100, 160)]
+                                 + [(e, None) for e in range(200, 300)], "e long, x long")
+    assert {tuple(r) for r in export.led_to_entries(jump).collect()} == {(0, 130), (130, 260), (260, None), (270, None)}
