@@ -2,7 +2,9 @@
 
 import os
 
-from frames import at, lines_frame
+from datetime import timedelta
+
+from frames import at, lines_frame, packets_from_flows
 from flowsmith.functions.ordering import number_rows, one_per_key
 from flowsmith.functions.parsing import is_valid_line, packet_fields
 from flowsmith.operators import export, ingest
@@ -66,3 +68,12 @@ def test_only_entries_that_a_block_leads_to_are_chained(spark):
     jump = spark.createDataFrame([(e, 130) for e in range(60)] + [(e, 260 if e < 150 else 270) for e in range(100, 160)]
                                  + [(e, None) for e in range(200, 300)], "e long, x long")
     assert {tuple(r) for r in export.led_to_entries(jump).collect()} == {(0, 130), (130, 260), (260, None), (270, None)}
+
+
+def test_packets_that_only_replace_an_update_are_not_stored(spark, monkeypatch):
+    stored, keep = [], export.kept
+    monkeypatch.setattr(export, "kept", lambda df: stored.append(keep(df)) or stored[-1])
+    packets = ingest.parse_packets(packets_from_flows(spark, [("A", ms) for ms in range(50)] + [("B", 99), ("A", 900)]))
+    found = export.export_flows(packets, timedelta(milliseconds=100), 10, include_open=True).collect()
+    assert {(r.seq, r.reason, r.packet_count) for r in found} == {(49, "timeout", 50), (50, "timeout", 1), (51, "open", 51)}
+    assert max(df.count() for df in stored) <= 4
