@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsmith.functions.ordering import DEFAULT_BLOCK_ROWS, block_of, number_rows
+from flowsmith.functions.ordering import DEFAULT_BLOCK_ROWS, block_of
 from flowsmith.functions.parsing import FLOW_KEY
+from flowsmith.operators.export import blocks_by_time
 
 
 def latest_flow_history(history: DataFrame) -> DataFrame:
@@ -54,24 +55,27 @@ def flow_history_as_of(packets: DataFrame, history: DataFrame, block_rows: int =
     A snapshot taken at the packet's own time isn't known yet; of several taken
     at once, the greatest count is used.
 
-    Packets and snapshots are put in one order of time, and each flow is read in
-    blocks of it.  A block takes over the newest snapshot of the blocks before, so
-    a bulk flow is spread over many tasks.
+    ``packets`` have a dense ``seq`` in order of ``ts``.  Each flow is read in blocks
+    of it, and a snapshot belongs to the last block that starts by its time.  A block
+    takes over the newest snapshot of the blocks before, so a bulk flow is spread
+    over many tasks.
     """
+    block = blocks_by_time(packets, F.lit(0).cast("bigint"), block_rows)
     taken = history.groupBy(*FLOW_KEY, "updated_at").agg(F.max("packet_count").alias("_count"))
     none = F.lit(None)
     events = packets.select(*FLOW_KEY, F.col("ts").alias("_at"), F.lit(0).alias("_kind"), "seq",
+                            block_of(F.col("seq"), block_rows).alias("_blk"),
                             none.cast("struct<at:timestamp,n:bigint>").alias("_known")).unionByName(
         taken.select(*FLOW_KEY, F.col("updated_at").alias("_at"), F.lit(1).alias("_kind"), none.cast("bigint").alias("seq"),
+                     block(F.lit(0).cast("bigint"), F.unix_micros("updated_at")).alias("_blk"),
                      F.struct(F.col("updated_at").alias("at"), F.col("_count").alias("n")).alias("_known")))
-    placed = number_rows(events, ["_at", "_kind", "seq", *FLOW_KEY], pos_col="_pos")
-    placed = placed.withColumn("_blk", block_of(F.col("_pos"), block_rows))
     part = [*FLOW_KEY, "_blk"]
-    so_far = Window.partitionBy(*part).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Sorting compares one number where flows differ, instead of texts that begin alike.
+    so_far = Window.partitionBy(F.xxhash64(*part), *part).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*FLOW_KEY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (placed.groupBy(*part).agg(F.max("_known").alias("_last"))
+    carried = (events.groupBy(*part).agg(F.max("_known").alias("_last"))
                .select(*part, F.max("_last").over(earlier).alias("_before")).where(F.col("_before").isNotNull()))
     known = F.coalesce("_known", "_before")
-    return (placed.withColumn("_known", F.max("_known").over(so_far)).where(F.col("_kind") == 0)
+    return (events.withColumn("_known", F.max("_known").over(so_far)).where(F.col("_kind") == 0)
             .join(carried, part, "left")
             .select("seq", known["n"].alias("known_packets"), known["at"].alias("known_at")))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from frames import at, lines_frame, packets_from_flows
 from flowsmith.functions.ordering import number_rows, one_per_key
 from flowsmith.functions.parsing import is_valid_line, packet_fields
-from flowsmith.operators import export, ingest
+from flowsmith.operators import export, history, ingest
 from flowsmith.session import session_settings
 from flowsmith.sources import tables
 
@@ -77,3 +77,12 @@ def test_packets_that_only_replace_an_update_are_not_stored(spark, monkeypatch):
     found = export.export_flows(packets, timedelta(milliseconds=100), 10, include_open=True).collect()
     assert {(r.seq, r.reason, r.packet_count) for r in found} == {(49, "timeout", 50), (50, "timeout", 1), (51, "open", 51)}
     assert max(df.count() for df in stored) <= 4
+
+
+def test_history_as_of_keeps_the_order_that_packets_have(spark, monkeypatch):
+    packets = ingest.parse_packets(packets_from_flows(spark, [("A", 1), ("A", 5)])).checkpoint()
+    snapshots = spark.createDataFrame([], tables.FLOW_HISTORY_SCHEMA)
+    stored = []
+    monkeypatch.setattr("flowsmith.functions.ordering.kept", lambda df: stored.append(df) or df.checkpoint())
+    assert history.flow_history_as_of(packets, snapshots).count() == 2
+    assert not stored
