@@ -10,6 +10,7 @@ from flowsmith.functions.parsing import is_valid_line, packet_fields
 from flowsmith.operators import export, history, ingest
 from flowsmith.session import session_settings
 from flowsmith.sources import tables
+from flowsmith.streaming import sources
 
 #: Spark then broadcasts only where the code asks for it.
 BY_REQUEST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -86,3 +87,10 @@ def test_history_as_of_keeps_the_order_that_packets_have(spark, monkeypatch):
     monkeypatch.setattr("flowsmith.functions.ordering.kept", lambda df: stored.append(df) or df.checkpoint())
     assert history.flow_history_as_of(packets, snapshots).count() == 2
     assert not stored
+
+
+def test_landed_lines_are_sorted_once_for_their_folders(spark):
+    lines = lines_frame(spark, [("f", 1, at(1), at(1), "TCP a 1 b 2"), ("f", 1, at(1), at(1), "TCP a 1 b 2")])
+    unique = sources.once_by_hour(lines)
+    assert _plan(unique.sortWithinPartitions("hour")).count(" Sort [") == 1
+    assert unique.count() == 1
